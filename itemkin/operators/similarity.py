@@ -18,9 +18,11 @@ bit for bit.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from itemkin.functions.vectors import norm
@@ -30,6 +32,10 @@ QUERY_BLOCK_ROWS = 2048
 ITEM_BLOCK_ROWS = 65536
 _CHUNK = 4096
 
+# The block scorer runs in Python workers; shipping this module's code with
+# the task means executors need only NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
     if len(vectors) == 0:
