@@ -38,7 +38,7 @@ def _jvm_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def _create_marker(spark: SparkSession, folder: str, name: str) -> None:
+def create_marker(spark: SparkSession, folder: str, name: str) -> None:
     """Create an empty file ``folder/name`` atomically (write aside, then rename)."""
     fs, tmp, jvm = _jvm_fs(spark, f"{folder}/.{name}.tmp")
     fs.create(tmp, True).close()
@@ -46,7 +46,7 @@ def _create_marker(spark: SparkSession, folder: str, name: str) -> None:
         raise OSError(f"could not create marker {folder}/{name}")
 
 
-def _list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath, _ = _jvm_fs(spark, folder)
     if not fs.exists(hpath):
         return []
@@ -56,7 +56,7 @@ def _list_names(spark: SparkSession, folder: str) -> list[str]:
 def current_version(spark: SparkSession, table_path: str) -> str | None:
     """Folder of the newest published version of a versioned table, or None."""
     root = table_path.rstrip("/")
-    markers = [n for n in _list_names(spark, f"{root}/{POINTER}") if not n.startswith(".")]
+    markers = [n for n in list_names(spark, f"{root}/{POINTER}") if not n.startswith(".")]
     if not markers:
         return None
     return f"{root}/{max(markers).split('.', 1)[1]}"
@@ -80,5 +80,49 @@ def publish_version(df: DataFrame, table_path: str) -> str:
     name = f"v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{root}/{name}")
     stamp = f"{time.time_ns():020d}"
-    _create_marker(spark, f"{root}/{POINTER}", f"{stamp}.{name}")
+    create_marker(spark, f"{root}/{POINTER}", f"{stamp}.{name}")
     return f"{root}/{name}"
+
+
+def committed_units(spark: SparkSession, root: str) -> dict[int, str]:
+    """Units (batches or epochs) marked done under ``root/_done`` and their attempt ids."""
+    done = {}
+    for name in list_names(spark, f"{root}/_done"):
+        if name.startswith("."):
+            continue
+        unit, attempt = name.split(".", 1)
+        done[int(unit)] = attempt
+    return done
+
+
+def unit_path(root: str, table: str, unit: int, attempt: str) -> str:
+    return f"{root}/{table}/unit={unit}/attempt={attempt}"
+
+
+def read_units(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """Union of a table's parts written by committed units (empty when none)."""
+    done = committed_units(spark, root)
+    paths = [unit_path(root, table, u, a) for u, a in sorted(done.items())]
+    columns = [c.strip().split()[0] for c in schema.split(",")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths).select(*columns)
+
+
+def write_unit(parts: dict[str, DataFrame], root: str, unit: int) -> bool:
+    """Write one unit's tables and mark it done; a unit already marked is skipped.
+
+    Replays of a unit (a restarted batch or stream epoch) therefore add
+    nothing, and a unit interrupted before its marker is redone under a new
+    attempt id while the unmarked folders are ignored by readers.
+    """
+    if not parts:
+        return False
+    spark = next(iter(parts.values())).sparkSession
+    if unit in committed_units(spark, root):
+        return False
+    attempt = uuid.uuid4().hex
+    for table, df in parts.items():
+        df.write.mode("errorifexists").parquet(unit_path(root, table, unit, attempt))
+    create_marker(spark, f"{root}/_done", f"{unit}.{attempt}")
+    return True
