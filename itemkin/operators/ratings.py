@@ -67,9 +67,15 @@ def rating_triples(reviews: DataFrame, product_col: str = "product_id",
 
 
 def filter_min_support(triples: DataFrame, min_reviews: int = 2, key: str = "item_key") -> DataFrame:
-    """Keep every row of each key that has at least ``min_reviews`` rows."""
+    """Keep every row of each key that has at least ``min_reviews`` rows.
+
+    The counts have one row per key, so an inner join keeps each row once.
+    Unlike a semi join, Catalyst does not push it below the deduplicating
+    aggregate that usually produces ``triples``; both sides then share one
+    exchange and the input is read and parsed only once.
+    """
     supported = triples.groupBy(key).count().where(F.col("count") >= min_reviews).select(key)
-    return triples.join(supported, key, "left_semi")
+    return triples.join(supported, key, "inner").select(*triples.columns)
 
 
 def prepare_ratings(reviews: DataFrame, min_reviews: int = 2, product_col: str = "product_id",
