@@ -7,23 +7,30 @@ progress and operator state; the markers make replays of an epoch after a
 restart add nothing. Readers union the marked units, and for tables updated
 in place (running counts) keep the newest row per key.
 
-Deduplication by ``review_id`` and running per-key aggregates use Spark's
-state store. Thresholds that must release earlier rows when a key qualifies
-(ratings, dictionary) keep their state as tables instead, so a hot key never
-holds a large state object in one task.
+Deduplication and running per-key aggregates use Spark's state store.
+Thresholds that must release an earlier row when a key qualifies (ratings,
+dictionary) deduplicate first, keyed by the full row so a hot key is spread
+over many tasks, and then keep one small tuple per key with
+``applyInPandasWithState``. Jobs whose per-key state is a set (daily counts
+with distinct products) keep it as tables of the rows seen so far.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from itemkin.functions.keys import string_key
 from itemkin.functions.parsing import is_anonymous
 from itemkin.operators.similarity import DEFAULT_K, similar_items
-from itemkin.plans.incremental_jobs import merge_ratings_batch, ratings_table
+from itemkin.operators.ratings import RATING_COLUMNS, usable_ratings
+from itemkin.plans.incremental_jobs import TRIPLE_SCHEMA
 from itemkin.plans.reports import utc_day, utc_hour
 from itemkin.sources import files
 from itemkin.sources.dump import records_from_lines
@@ -33,6 +40,10 @@ from itemkin.sources.sinks import committed_units, read_units, write_unit
 
 WEEK_SECONDS = 7 * 86400
 
+# The per-key state functions run in Python workers; shipping this module's
+# code with the task means executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def review_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """The feed as a stream of Parquet files, oldest files first."""
@@ -112,44 +123,84 @@ def dump_ingest(spark: SparkSession, source_dir: str, root: str, once: bool = Tr
 
 # Ratings and dictionary ----------------------------------------------------------
 
+def _release_ratings(key, batches, state):
+    """Hold an item's first distinct triple back until a second one arrives.
+
+    The state is ``(seen, user_key, score_text)``: the number of distinct
+    triples seen, capped at two, and the held triple while only one is known.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    seen, held_user, held_score = state.get if state.exists else (0, None, None)
+    if seen == 1:
+        held = pd.DataFrame({"item_key": [key[0]], "user_key": [held_user], "score_text": [held_score]})
+        rows = pd.concat([held, rows], ignore_index=True)
+    if seen >= 1 or len(rows) >= 2:
+        state.update((2, None, None))
+        yield rows
+    else:
+        first = rows.iloc[0]
+        state.update((1, int(first["user_key"]), str(first["score_text"])))
+        yield rows.iloc[:0]
+
+
+def _release_products(key, batches, state):
+    rows = pd.concat(list(batches), ignore_index=True)
+    seen = state.get[0] if state.exists else 0
+    total = min(2, seen + len(rows))
+    state.update((total,))
+    if seen < 2 <= total:
+        yield pd.DataFrame({"product_id": [key[0]]})
+    else:
+        yield pd.DataFrame({"product_id": pd.Series([], dtype=object)})
+
+
 def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
-    """Maintain the training ratings per micro-batch; ends equal to the batch job."""
-    def process(batch: DataFrame, epoch: int):
-        merge_ratings_batch(batch, root, epoch)
-        return None
+    """Maintain the training ratings continuously; ends equal to the batch job.
 
-    run_units(review_stream(spark, source_dir), root, process, once=once)
-    return ratings_table(spark, root)
+    Distinct triples come from ``dropDuplicates`` on the triple, whose state
+    is spread by the triple's hash, so a hot item costs no single task more
+    than its share. Per item the state is one small tuple: how many distinct
+    triples were seen (capped at two) and the first triple, held back until
+    a second one arrives.
+    """
+    triples = (
+        usable_ratings(review_stream(spark, source_dir), score_col="score")
+        .select(string_key("product_id").alias("item_key"), string_key("user_id").alias("user_key"),
+                F.col("score").alias("score_text"))
+        .dropDuplicates(RATING_COLUMNS)
+    )
+    released = triples.groupBy("item_key").applyInPandasWithState(
+        _release_ratings, TRIPLE_SCHEMA, "seen int, user_key int, score_text string", "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    run_units(released, root, lambda batch, epoch: {"ratings": batch}, once=once)
+    return read_units(spark, root, "ratings", TRIPLE_SCHEMA)
 
 
-SEEN_SCHEMA = "product_id string, review_id bigint"
 DICT_SCHEMA = "item_key int, product_id string"
 
 
-def dictionary_stream(spark: SparkSession, source_dir: str, root: str, min_reviews: int = 2,
-                      once: bool = True) -> DataFrame:
-    """Add a product to the dictionary when it reaches two distinct named reviews."""
+def dictionary_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
+    """Add a product to the dictionary when it reaches two distinct named reviews.
+
+    ``(product, review_id)`` pairs are deduplicated in the state store; per
+    product only a count capped at two is kept, and the product is emitted
+    once, when the count reaches two.
+    """
+    named = (
+        review_stream(spark, source_dir)
+        .where(F.col("product_id").isNotNull() & ~is_anonymous("user_id"))
+        .select("product_id", "review_id")
+        .dropDuplicates(["product_id", "review_id"])
+    )
+    added = named.groupBy("product_id").applyInPandasWithState(
+        _release_products, "product_id string", "seen int", "append", GroupStateTimeout.NoTimeout
+    )
+
     def process(batch: DataFrame, epoch: int):
-        seen = read_units(spark, root, "seen", SEEN_SCHEMA)
-        published = read_units(spark, root, "dictionary", DICT_SCHEMA)
-        fresh = (
-            batch.where(F.col("product_id").isNotNull() & ~is_anonymous("user_id"))
-            .select("product_id", "review_id").distinct()
-            .join(seen, ["product_id", "review_id"], "left_anti")
-        ).checkpoint()
-        touched = fresh.select("product_id").distinct()
-        counts = (
-            seen.join(touched, "product_id", "left_semi").unionByName(fresh)
-            .groupBy("product_id").count()
-        )
-        added = (
-            counts.where(F.col("count") >= min_reviews)
-            .join(published, "product_id", "left_anti")
-            .select(string_key("product_id").alias("item_key"), "product_id")
-        )
-        return {"seen": fresh, "dictionary": added}
+        return {"dictionary": batch.select(string_key("product_id").alias("item_key"), "product_id")}
 
-    run_units(review_stream(spark, source_dir), root, process, once=once)
+    run_units(added, root, process, once=once)
     return read_units(spark, root, "dictionary", DICT_SCHEMA)
 
 
