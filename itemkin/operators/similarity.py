@@ -117,6 +117,11 @@ def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
     n_items = items.count()
     qblocks = max(1, math.ceil(n_queries / query_block_rows))
     iblocks = max(1, math.ceil(n_items / item_block_rows))
+    # Spread the scan over the cluster even when one block would fit, as long
+    # as each item block keeps a few thousand rows to amortise per-task cost.
+    parallelism = queries.sparkSession.sparkContext.defaultParallelism
+    if qblocks * iblocks < parallelism:
+        iblocks = max(iblocks, min(math.ceil(parallelism / qblocks), math.ceil(n_items / 4096)))
     qid_type = queries.schema["query_id"].dataType
     out_schema = T.StructType([
         T.StructField("query_id", qid_type),

@@ -7,7 +7,7 @@ that bad exports can be traced back to a file and line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from itemkin.functions.parsing import (
     DECIMAL_PATTERN,
@@ -16,6 +16,7 @@ from itemkin.functions.parsing import (
     split_fields,
     strip_spaces,
 )
+from itemkin.sources.lines import read_lines
 
 RATINGS_SCHEMA = "file_name string, line_no bigint, item_key int, user_key int, score double"
 
@@ -135,7 +136,26 @@ def query_line_table(df: DataFrame) -> DataFrame:
     return df.select(F.lit("queries").alias("file_name"), "line_no", "line")
 
 
+def read_ratings(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+    """Typed ``item_key, user_key, score`` rows from ratings files (invalid lines dropped)."""
+    return parse_rating_lines(read_lines(spark, path, fmt)).select("item_key", "user_key", "score")
+
+
+def read_dictionary(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+    """Valid ``item_key, product_id`` rows of dictionary files, with their position."""
+    return parse_dictionary_lines(read_lines(spark, path, fmt))
+
+
+def read_queries(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
+    """Distinct queries of a query-list file, exactly as typed."""
+    lines = read_lines(spark, path, fmt) if fmt == "text" else query_line_table(spark.read.parquet(path))
+    return distinct_queries(lines)
+
+
 __all__ = [
+    "read_ratings",
+    "read_dictionary",
+    "read_queries",
     "RATINGS_SCHEMA",
     "parse_rating_lines",
     "rating_lines_quarantine",
