@@ -22,7 +22,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from itemkin.functions.vectors import norm
@@ -113,6 +113,10 @@ def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
     Pairs with the query's own key are skipped; with ``min_similarity`` only
     scores strictly above it are kept.
     """
+    # Query vectors are few (one per answerable query); keeping them while
+    # they are counted and scored avoids resolving the queries twice. A lost
+    # executor just recomputes its cached part from lineage.
+    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
     n_queries = queries.count()
     n_items = items.count()
     qblocks = max(1, math.ceil(n_queries / query_block_rows))
