@@ -8,17 +8,18 @@ blocked similarity scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from itemkin.operators import model as als
 from itemkin.operators.similarity import DEFAULT_K, max_product_decoder, similar_items
 from itemkin.plans.feed_jobs import feed_dictionary, feed_ratings
 from itemkin.plans.lookup_jobs import query_lines, valid_dictionary, valid_ratings
 from itemkin.plans.tables import load
-from itemkin.session import scratch_path
+from itemkin.session import checkpoint_root, scratch_path
 from itemkin.sources import files
 from itemkin.sources.sinks import publish_version, write_table
 
@@ -95,7 +96,7 @@ def fit_until_converged(ratings: DataFrame, tolerance: float = 1e-4, max_iterati
         try:
             rows = spark.read.parquet(state_path).orderBy("iteration").collect()
             history = [(r["iteration"], r["rmse"]) for r in rows]
-        except Exception:
+        except AnalysisException:  # no progress recorded yet
             history = []
     start = history[-1][0] + 1 if history else 1
     model = None
@@ -197,6 +198,53 @@ def reviews_to_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours
 
 
+def checkpointed_ratings(lines: DataFrame, observation: Observation) -> DataFrame:
+    """Valid ratings written once to the checkpoint folder; line counts land in ``observation``.
+
+    Training reads its input several times; the checkpoint makes that one
+    pass over the raw files, and the counts come from the same pass.
+    """
+    checkpoint_root(lines.sparkSession)
+    return files.observed_rating_lines(lines, observation).select("item_key", "user_key", "score").checkpoint()
+
+
+def run_train_item_factors(spark: SparkSession, rating_lines_path: str, output_path: str, fmt: str = "text",
+                           **params) -> dict:
+    """Fit ALS on ratings files and write ``item_key, features`` as a table.
+
+    Returns how many lines were read and rejected; raises ``EmptyRatingsError``
+    when no line is valid.
+    """
+    from itemkin.sources.lines import read_lines
+
+    obs = Observation("rating_lines")
+    ratings = checkpointed_ratings(read_lines(spark, rating_lines_path, fmt), obs)
+    model = als.train_als(ratings, **params)
+    write_table(als.item_factors(model), output_path)
+    return dict(obs.get)
+
+
+def run_ratings_to_similar_items(spark: SparkSession, rating_lines_path: str, dictionary_path: str,
+                                 query_path: str, output_path: str, rank: int = als.DEFAULT_RANK,
+                                 iterations: int = als.DEFAULT_ITERATIONS, reg: float = als.DEFAULT_REG,
+                                 seed: int = als.DEFAULT_SEED, k: int = DEFAULT_K, fmt: str = "text") -> dict:
+    """Train on ratings files, answer a query list, write neighbours as CSV with a header.
+
+    Returns how many ratings lines were read and rejected.
+    """
+    from itemkin.sources.lines import read_lines
+    from itemkin.sources.sinks import write_with_header
+
+    obs = Observation("rating_lines")
+    ratings = checkpointed_ratings(read_lines(spark, rating_lines_path, fmt), obs)
+    model = als.train_als(ratings, rank=rank, iterations=iterations, reg=reg, seed=seed)
+    valid = files.read_dictionary(spark, dictionary_path, fmt)
+    neighbours = similar_items(files.read_queries(spark, query_path, fmt), files.winning_dictionary_lines(valid),
+                               files.decode_table(valid), als.item_factors(model), k=k)
+    write_with_header(neighbours, output_path)
+    return dict(obs.get)
+
+
 def run_reviews_to_similar_items(spark: SparkSession, reviews_path: str, query_path: str, output_dir: str,
                                  k: int = DEFAULT_K) -> dict:
     """Write ratings, dictionary, item vectors and neighbours; neighbours are published atomically."""

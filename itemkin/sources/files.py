@@ -68,6 +68,26 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def rating_line_metrics() -> list[F.Column]:
+    """Aggregates for ``DataFrame.observe`` on a ratings line table: lines read and rejected."""
+    return [
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(_rating_reason().isNotNull()).alias("n_rejected"),
+    ]
+
+
+def observed_rating_lines(lines: DataFrame, observation) -> DataFrame:
+    """Valid rating rows; counts of read and rejected lines land in ``observation``."""
+    parts = _rating_parts(lines).observe(observation, *rating_line_metrics())
+    return parts.where(_rating_reason().isNull()).select(
+        "file_name",
+        "line_no",
+        F.col("f0").try_cast("int").alias("item_key"),
+        F.col("f1").try_cast("int").alias("user_key"),
+        F.col("f2").try_cast("double").alias("score"),
+    )
+
+
 def rating_lines_quarantine(lines: DataFrame) -> DataFrame:
     """Rejected ratings lines with the first failing reason."""
     return (
@@ -153,6 +173,8 @@ def read_queries(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame
 
 
 __all__ = [
+    "rating_line_metrics",
+    "observed_rating_lines",
     "read_ratings",
     "read_dictionary",
     "read_queries",

@@ -65,3 +65,34 @@ def test_dictionary_and_queries(spark, scratch):
                                                                    "B000000001", "   "])
     assert sorted(r["query_id"] for r in read_queries(spark, qfolder).collect()) == [
         "   ", " B000000001 ", "B000000001", "b000000001"]
+
+
+def test_train_item_factors_counts_rejected_lines_and_rejects_empty_input(spark, scratch):
+    import pytest
+
+    from itemkin.operators.model import EmptyRatingsError
+    from itemkin.plans.training_jobs import run_train_item_factors
+
+    lines = [f"{i % 7},{u},{(i * u) % 5 + 1}.0" for i in range(20) for u in range(6)] + RATING_LINES
+    folder = write(os.path.join(scratch, "ratings"), "part-00000", lines)
+    stats = run_train_item_factors(spark, folder, os.path.join(scratch, "factors"))
+    assert stats == {"n_lines": len(lines), "n_rejected": 7}
+    factors = spark.read.parquet(os.path.join(scratch, "factors"))
+    assert {r["item_key"] for r in factors.collect()} == set(range(7)) | {-2117397969, 3, 12}
+    empty = write(os.path.join(scratch, "empty"), "part-00000", ["", "x,y,z"])
+    with pytest.raises(EmptyRatingsError):
+        run_train_item_factors(spark, empty, os.path.join(scratch, "factors-empty"))
+
+
+def test_command_line_dump_to_dictionary(spark, scratch):
+    from itemkin.__main__ import main
+
+    folder = write(os.path.join(scratch, "dump"), "d.txt", [
+        "product/productId: B1", "review/userId: A1", "review/score: 5.0", "",
+        "product/productId: B1", "review/userId: A2", "review/score: 4.0", "",
+        "product/productId: B2", "review/userId: unknown", "review/score: 4.0", "",
+    ])
+    out = os.path.join(scratch, "out")
+    main(["dump-to-dictionary", folder, out])
+    rows = [line.strip() for name in os.listdir(out) if name.endswith(".csv") for line in open(os.path.join(out, name))]
+    assert rows == ["2095,B1"]
