@@ -4,7 +4,9 @@ The graph is kept bipartite (product — user) instead of expanding it into
 product pairs, whose number grows with the square of a heavy reviewer's
 activity. Labels propagate as minima: each user takes the smallest label of
 its products, each product the smallest label of its users, until no label
-changes. Every step is a grouped minimum with map-side partial aggregation,
+changes, and each round also jumps every label to its label's label, so a
+long chain of products collapses in logarithmically many rounds. Every step
+is a grouped minimum with map-side partial aggregation,
 so a product or user with a huge share of the edges costs no more than a
 long task. Lineage is cut with ``checkpoint()`` every round, in the shared
 checkpoint folder, so a lost executor never forces a replay of earlier rounds.
@@ -34,6 +36,13 @@ def bipartite_components(edges: DataFrame, left: str = "product_id", right: str
             labels.join(proposed, left, "left")
             .select(left, F.least("component", F.coalesce("proposed", "component")).alias("component"))
         )
+        # Pointer jumping: a label is itself a product, so take that product's
+        # label too; long chains then collapse in logarithmically many rounds.
+        parents = new_labels.select(F.col(left).alias("component"), F.col("component").alias("grand"))
+        new_labels = (
+            new_labels.join(parents, "component", "left")
+            .select(left, F.least("component", F.coalesce("grand", "component")).alias("component"))
+        )
         new_labels = new_labels.checkpoint()
         changed = new_labels.join(labels.withColumnRenamed("component", "old"), left).where(
             F.col("component") != F.col("old")

@@ -122,6 +122,15 @@ def test_components_match_union_find(spark):
     assert got == components_brute_force(edges)
 
 
+def test_components_on_a_long_chain(spark):
+    # A made-up chain p000 - u0 - p001 - u1 - ... in shuffled order, plus a separate pair.
+    edges = [(f"p{i:03d}", f"u{i}") for i in range(60)] + [(f"p{i + 1:03d}", f"u{i}") for i in range(60)]
+    edges += [("x1", "v"), ("x2", "v")]
+    df = spark.createDataFrame(edges[::-1], "product_id string, user_id string")
+    got = {r["product_id"]: r["component"] for r in bipartite_components(df).collect()}
+    assert got == components_brute_force(edges)
+
+
 def test_co_reviewed_pairs_match_brute_force(spark):
     edges = [(p, u) for u in ["u1", "u2", "u3", "u4"] for p in ["a", "b", "c"]] + [("d", "u1"), ("d", "u2"),
                                                                                    ("e", "u9")]
