@@ -120,9 +120,16 @@ def conflicting_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Identical reviews posted under two or more review ids."""
-    content = ["product_id", "user_id", "score", "text"]
-    r = _reviews(spark, tables_dir)
+    """Identical reviews posted under two or more review ids.
+
+    Review bodies are compared through their SHA-256 digests, computed in
+    the scan, so the shuffles carry 32 bytes per review instead of the text.
+    """
+    r = load(spark, tables_dir, "reviews").select(
+        "review_id", "product_id", "user_id", "score", "review_time", F.sha2("text", 256).alias("text_digest")
+    )
+    content = ["product_id", "user_id", "score", "text_digest"]
+    r = unique_reviews(r)
     for c in content:
         r = r.where(F.col(c).isNotNull())
     return (
