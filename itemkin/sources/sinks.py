@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 POINTER = "_CURRENT"
 
@@ -96,7 +96,8 @@ def committed_units(spark: SparkSession, root: str) -> dict[int, str]:
 
 
 def unit_path(root: str, table: str, unit: int, attempt: str) -> str:
-    return f"{root}/{table}/unit={unit}/attempt={attempt}"
+    # Plain names, not key=value, so that Spark does not read them as partitions.
+    return f"{root}/{table}/unit-{unit:012d}-{attempt}"
 
 
 def read_units(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
@@ -109,12 +110,21 @@ def read_units(spark: SparkSession, root: str, table: str, schema: str) -> DataF
     return spark.read.schema(schema).parquet(*paths).select(*columns)
 
 
-def write_unit(parts: dict[str, DataFrame], root: str, unit: int) -> bool:
+def unit_id(unit: int, attempt: str) -> str:
+    return f"{unit:012d}-{attempt}"
+
+
+def write_unit(parts: dict[str, DataFrame], root: str, unit: int,
+               partitions: dict[str, list[str]] | None = None) -> bool:
     """Write one unit's tables and mark it done; a unit already marked is skipped.
 
     Replays of a unit (a restarted batch or stream epoch) therefore add
     nothing, and a unit interrupted before its marker is redone under a new
     attempt id while the unmarked folders are ignored by readers.
+
+    Tables named in ``partitions`` are appended to one shared table
+    ``root/<table>`` partitioned by the given columns and by ``unit``, so
+    that readers can prune by both (see ``read_shared``).
     """
     if not parts:
         return False
@@ -123,6 +133,22 @@ def write_unit(parts: dict[str, DataFrame], root: str, unit: int) -> bool:
         return False
     attempt = uuid.uuid4().hex
     for table, df in parts.items():
-        df.write.mode("errorifexists").parquet(unit_path(root, table, unit, attempt))
+        if partitions and table in partitions:
+            (df.withColumn("unit", F.lit(unit_id(unit, attempt)))
+             .write.mode("append").partitionBy(*partitions[table], "unit")
+             .parquet(f"{root}/{table}"))
+        else:
+            df.write.mode("errorifexists").parquet(unit_path(root, table, unit, attempt))
     create_marker(spark, f"{root}/_done", f"{unit}.{attempt}")
     return True
+
+
+def read_shared(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """Rows of a shared unit table written by committed units only."""
+    columns = [c.strip().split()[0] for c in schema.split(",")]
+    done = [unit_id(u, a) for u, a in committed_units(spark, root).items()]
+    fs, hpath, _ = _jvm_fs(spark, f"{root}/{table}")
+    if not done or not fs.exists(hpath):
+        return spark.createDataFrame([], schema)
+    shared = spark.read.schema(f"{schema}, unit string").parquet(f"{root}/{table}")
+    return shared.where(F.col("unit").isin(done)).select(*columns)

@@ -11,8 +11,9 @@ Deduplication and running per-key aggregates use Spark's state store.
 Thresholds that must release an earlier row when a key qualifies (ratings,
 dictionary) deduplicate first, keyed by the full row so a hot key is spread
 over many tasks, and then keep one small tuple per key with
-``applyInPandasWithState``. Jobs whose per-key state is a set (daily counts
-with distinct products) keep it as tables of the rows seen so far.
+``applyInPandasWithState``. Daily counts need distinct products per day, a
+set per key; those pairs are kept as a month-partitioned table, and each
+micro-batch reads only the months it touches.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ from itemkin.sources import files
 from itemkin.sources.dump import records_from_lines
 from itemkin.sources.feed import REVIEWS_SCHEMA
 from itemkin.sources.lines import LINES_SCHEMA
-from itemkin.sources.sinks import committed_units, read_units, write_unit
+from itemkin.sources.sinks import committed_units, read_shared, read_units, write_unit
 
 WEEK_SECONDS = 7 * 86400
 
@@ -60,7 +61,8 @@ def line_stream(spark: SparkSession, source_dir: str, schema: str = LINES_SCHEMA
 
 
 def run_units(stream: DataFrame, root: str, process: Callable[[DataFrame, int], dict[str, DataFrame] | None],
-              output_mode: str = "append", once: bool = True) -> StreamingQuery:
+              output_mode: str = "append", once: bool = True,
+              partitions: dict[str, list[str]] | None = None) -> StreamingQuery:
     """Run ``stream`` with each micro-batch turned into tables by ``process`` and written as a unit.
 
     With ``once`` the query processes everything available and stops
@@ -71,7 +73,7 @@ def run_units(stream: DataFrame, root: str, process: Callable[[DataFrame, int],
             return
         parts = process(batch, epoch_id)
         if parts:
-            write_unit(parts, root, epoch_id)
+            write_unit(parts, root, epoch_id, partitions)
 
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -230,8 +232,8 @@ def review_counts_stream(spark: SparkSession, source_dir: str, root: str, once:
 
 # Daily counts with a late side output --------------------------------------------
 
-DAY_SEEN_SCHEMA = "review_id bigint, day date, product_id string"
-DAYS_SCHEMA = "day date, n_reviews bigint, n_products bigint, closed boolean, epoch bigint"
+PAIRS_SCHEMA = "day date, product_id string, month date"
+DELTAS_SCHEMA = "day date, n_reviews bigint, n_products bigint"
 LATE_SCHEMA = "review_id bigint, product_id string, review_time timestamp, ingested_at timestamp, days_late int"
 
 
@@ -241,51 +243,59 @@ def _micros_after_day_end(posted: str = "review_time", arrived: str = "ingested_
     return F.unix_micros(arrived) - day_end * 1_000_000
 
 
+def _pairs_of_days(spark: SparkSession, root: str, days: DataFrame) -> DataFrame:
+    """Known (day, product) pairs of the given days.
+
+    The pairs table is partitioned by month; the semi join on the touched
+    months lets dynamic partition pruning skip every other month.
+    """
+    known = read_shared(spark, root, "pairs", PAIRS_SCHEMA)
+    months = days.select(F.trunc("day", "month").alias("month")).distinct()
+    return known.join(months, "month", "left_semi").join(days, "day", "left_semi").select("day", "product_id")
+
+
 def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> None:
     """Per posting day, on-time reviews and products; later arrivals go to a side table.
 
     A review is on time when it arrives at most seven days after its posting
-    day ends. Each micro-batch recounts only the days it touched; a day is
-    marked closed once the feed has moved past its closing time.
+    day ends. Copies are dropped by the state store before the sink, so each
+    micro-batch sees every review once: it writes additive per-day review
+    counts, the late reviews, and the (day, product) pairs not seen before,
+    looking up only the months it touches in a month-partitioned table.
     """
+    stream = review_stream(spark, source_dir).dropDuplicates(["review_id"])
+
     def process(batch: DataFrame, epoch: int):
-        seen = read_units(spark, root, "seen", DAY_SEEN_SCHEMA)
-        late_seen = read_units(spark, root, "late", LATE_SCHEMA).select("review_id")
         lateness = _micros_after_day_end()
         rows = batch.withColumn("late", lateness > WEEK_SECONDS * 1_000_000).checkpoint()
-        fresh = (
-            rows.where(~F.col("late"))
-            .select("review_id", utc_day("review_time").alias("day"), "product_id")
-            .dropDuplicates(["review_id"])
-            .join(seen.select("review_id"), "review_id", "left_anti")
-        ).checkpoint()
-        late = (
-            rows.where(F.col("late"))
-            .dropDuplicates(["review_id"])
-            .join(late_seen, "review_id", "left_anti")
-            .select("review_id", "product_id", "review_time", "ingested_at",
-                    F.floor(lateness / 86_400_000_000).cast("int").alias("days_late"))
+        on_time = rows.where(~F.col("late")).select(utc_day("review_time").alias("day"), "product_id")
+        late = rows.where(F.col("late")).select(
+            "review_id", "product_id", "review_time", "ingested_at",
+            F.floor(lateness / 86_400_000_000).cast("int").alias("days_late"),
         )
-        touched = fresh.select("day").distinct()
-        horizon = rows.agg(F.max(F.unix_seconds("ingested_at"))).scalar()
-        days = (
-            seen.join(touched, "day", "left_semi").unionByName(fresh)
-            .groupBy("day")
-            .agg(F.count(F.lit(1)).alias("n_reviews"), F.countDistinct("product_id").alias("n_products"))
-            .select(
-                "day", "n_reviews", "n_products",
-                (horizon > (F.unix_date("day") + 1) * 86400 + WEEK_SECONDS).alias("closed"),
-                F.lit(epoch).cast("bigint").alias("epoch"),
-            )
+        pairs = on_time.where(F.col("product_id").isNotNull()).distinct()
+        known = _pairs_of_days(spark, root, pairs.select("day").distinct())
+        new_pairs = (
+            pairs.join(known, ["day", "product_id"], "left_anti")
+            .withColumn("month", F.trunc("day", "month"))
+            .checkpoint()
         )
-        return {"seen": fresh, "days": days, "late": late}
+        reviews = on_time.groupBy("day").agg(F.count(F.lit(1)).alias("n_reviews"))
+        products = new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("n_products"))
+        deltas = reviews.join(products, "day", "full").select(
+            "day", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
+            F.coalesce("n_products", F.lit(0)).alias("n_products"),
+        )
+        return {"deltas": deltas, "late": late, "pairs": new_pairs}
 
-    run_units(review_stream(spark, source_dir), root, process, once=once)
+    run_units(stream, root, process, once=once, partitions={"pairs": ["month"]})
 
 
 def daily_counts_table(spark: SparkSession, root: str) -> DataFrame:
-    days = read_units(spark, root, "days", DAYS_SCHEMA)
-    return latest_per_key(days, ["day"], ["n_reviews", "n_products"])
+    deltas = read_units(spark, root, "deltas", DELTAS_SCHEMA)
+    return deltas.groupBy("day").agg(
+        F.sum("n_reviews").cast("bigint").alias("n_reviews"), F.sum("n_products").cast("bigint").alias("n_products")
+    )
 
 
 def late_reviews_table(spark: SparkSession, root: str) -> DataFrame:
