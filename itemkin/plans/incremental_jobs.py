@@ -23,8 +23,6 @@ from itemkin.sources import files
 from itemkin.sources.dump import records_from_lines
 from itemkin.sources.sinks import committed_units, publish_version, read_published, read_units, write_unit
 
-DICTIONARY_COLUMNS = ["item_key", "product_id", "origin"]
-
 
 # Dictionary upsert ---------------------------------------------------------
 
