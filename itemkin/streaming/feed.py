@@ -60,6 +60,23 @@ def line_stream(spark: SparkSession, source_dir: str, schema: str = LINES_SCHEMA
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep operator state in RocksDB unless the session already chose a provider.
+
+    Deduplication of review ids keeps one entry per review for good (late
+    copies must still be recognised); RocksDB keeps that on local disk and
+    checkpoints it incrementally instead of holding it in executor memory.
+    The provider is fixed when a query first starts, so this must run before.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(key, default) == default:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def run_units(stream: DataFrame, root: str, process: Callable[[DataFrame, int], dict[str, DataFrame] | None],
               output_mode: str = "append", once: bool = True,
               partitions: dict[str, list[str]] | None = None) -> StreamingQuery:
@@ -75,6 +92,7 @@ def run_units(stream: DataFrame, root: str, process: Callable[[DataFrame, int],
         if parts:
             write_unit(parts, root, epoch_id, partitions)
 
+    use_disk_backed_state(stream.sparkSession)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{root}/_checkpoint")
