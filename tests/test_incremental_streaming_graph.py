@@ -151,3 +151,35 @@ def test_sketches_within_bounds(spark, data_root):
         assert (approx[p] == n) if n < 20 else abs(approx[p] - n) <= 0.05 * n
     quantiles = reports.approx_score_quantiles(spark, tables).collect()
     assert all(q["p50"] <= q["p90"] for q in quantiles)
+
+
+def test_dictionary_upsert_rerun_adds_nothing(spark, data_root, scratch):
+    from itemkin.plans.incremental_jobs import run_dictionary_upsert
+
+    tables = f"{data_root}/sf0.001"
+    table = os.path.join(scratch, "dictionary")
+    first = run_dictionary_upsert(spark, table, f"{tables}/reviews.parquet", f"{tables}/dictionary_lines.parquet")
+    assert first["invalid_lines"] >= 0
+    once = {(r["item_key"], r["product_id"]) for r in read_published(spark, table).collect()}
+    origins = {r["origin"] for r in read_published(spark, table).collect()}
+    assert origins <= {"existing", "new"}
+    run_dictionary_upsert(spark, table, f"{tables}/reviews.parquet")
+    again = read_published(spark, table).collect()
+    assert {(r["item_key"], r["product_id"]) for r in again} == once
+    assert {r["origin"] for r in again} == {"existing"}
+
+
+def test_retrain_publishes_a_readable_version(spark, data_root, scratch):
+    from itemkin.plans.incremental_jobs import retrain_and_publish
+    from itemkin.sources.files import query_line_table
+
+    tables = f"{data_root}/sf0.001"
+    target = os.path.join(scratch, "neighbours")
+    folder = retrain_and_publish(spark.read.parquet(f"{tables}/dump_lines.parquet"),
+                                 spark.read.parquet(f"{tables}/reviews.parquet"),
+                                 query_line_table(spark.read.parquet(f"{tables}/query_lines.parquet")), target)
+    published = read_published(spark, target)
+    assert published.columns == ["query_id", "rank", "item_key", "product_id", "similarity"]
+    assert published.count() == spark.read.parquet(folder).count()
+    rows = published.collect()
+    assert all(r["similarity"] > 0 for r in rows)
