@@ -103,11 +103,66 @@ def _block_top_k(qdf: pd.DataFrame, idf: pd.DataFrame, k: int | None, min_simila
     return out.drop(columns="qi").reset_index(drop=True)
 
 
+def _block_top_k_pruned(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_similarity: float,
+                        exclude_self: bool, slack: float) -> pd.DataFrame:
+    """Best ``k`` by inner product, scanning items longest first and stopping early.
+
+    By Cauchy-Schwarz no remaining item can score above ``|q| * |y|`` of the
+    longest remaining item, so a query stops once that bound, shrunk by
+    ``slack``, falls below its current k-th best. With ``slack == 0`` the
+    result equals the full scan; a positive slack skips more items and may
+    miss a neighbour whose score is within that margin of the k-th.
+    """
+    empty = pd.DataFrame({"query_id": qdf["query_id"].iloc[:0], "item_key": pd.Series([], dtype="int32"),
+                          "similarity": pd.Series([], dtype="float64")})
+    if len(qdf) == 0 or len(idf) == 0:
+        return empty
+    q = _matrix(qdf["qvec"])
+    y = _matrix(idf["features"])
+    keys = idf["item_key"].to_numpy(dtype=np.int64)
+    yn = _norms(y)
+    order = np.lexsort((keys, -yn))
+    y, keys, yn = y[order], keys[order], yn[order]
+    qn = _norms(q)
+    qkeys = qdf["query_key"].to_numpy(dtype=np.float64)
+    nq = len(q)
+    best_s = np.full((nq, k), -np.inf)
+    best_k = np.full((nq, k), np.iinfo(np.int64).max)
+    active = np.arange(nq)
+    chunk = 1024
+    for start in range(0, len(keys), chunk):
+        bound = qn[active] * yn[start] * (1.0 - slack)
+        active = active[~((bound < best_s[active, k - 1]) | (bound <= min_similarity))]
+        if len(active) == 0:
+            break
+        ys, ks = y[start : start + chunk], keys[start : start + chunk]
+        sc = _scores(q[active], ys)
+        valid = np.isfinite(sc) & (sc > min_similarity)
+        if exclude_self:
+            valid &= ks[None, :] != qkeys[active, None]
+        sc = np.where(valid, sc, -np.inf)
+        all_s = np.concatenate([best_s[active], sc], axis=1)
+        all_k = np.concatenate([best_k[active], np.broadcast_to(ks, sc.shape)], axis=1)
+        top = np.lexsort((all_k, -all_s), axis=1)[:, :k]
+        best_s[active] = np.take_along_axis(all_s, top, axis=1)
+        best_k[active] = np.take_along_axis(all_k, top, axis=1)
+    qi, slot = np.nonzero(np.isfinite(best_s))
+    return pd.DataFrame({
+        "query_id": qdf["query_id"].to_numpy()[qi],
+        "item_key": best_k[qi, slot].astype(np.int32),
+        "similarity": best_s[qi, slot],
+    })
+
+
 def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
                 min_similarity: float | None = 0.0, metric: str = "dot", exclude_self: bool = True,
-                query_block_rows: int = QUERY_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS) -> DataFrame:
+                query_block_rows: int = QUERY_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
+                prune_slack: float | None = None) -> DataFrame:
     """Score queries against items; keep the best ``k`` per query (all when k is None).
 
+    With ``prune_slack`` (inner product, ``k`` and a threshold set) each block
+    is scanned longest items first and stops early; see ``_block_top_k_pruned``.
+
     ``queries``: ``query_id, query_key, qvec``; ``items``: ``item_key, features``.
     Returns ``query_id, item_key, similarity`` with ``rank`` added when k is set.
     Pairs with the query's own key are skipped; with ``min_similarity`` only
@@ -143,7 +198,11 @@ def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
         F.explode(F.sequence(F.lit(0), F.lit(qblocks - 1))).alias("qb"),
     )
 
+    pruned = prune_slack is not None and k is not None and min_similarity is not None and metric == "dot"
+
     def per_block(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
+        if pruned:
+            return _block_top_k_pruned(qdf, idf, k, min_similarity, exclude_self, prune_slack)
         return _block_top_k(qdf, idf, k, min_similarity, metric, exclude_self)
 
     scored = q.groupBy("qb", "ib").cogroup(i.groupBy("qb", "ib")).applyInPandas(per_block, out_schema)
@@ -198,12 +257,13 @@ def decode_items(ranked: DataFrame, decoder: DataFrame) -> DataFrame:
 
 
 def similar_items(queries: DataFrame, product_keys: DataFrame, decoder: DataFrame, factors: DataFrame,
-                  k: int = DEFAULT_K, metric: str = "dot") -> DataFrame:
+                  k: int = DEFAULT_K, metric: str = "dot", prune_slack: float | None = None) -> DataFrame:
     """Each answerable query's ``k`` most similar other items, decoded to product ids."""
     nonzero = metric == "cosine"
     status = attach_status(resolve_queries(queries, product_keys), factors, require_nonzero=nonzero)
     items = factors.where(norm("features") > 0) if nonzero else factors
-    ranked = score_items(query_vectors(status), items.select("item_key", "features"), k=k, metric=metric)
+    ranked = score_items(query_vectors(status), items.select("item_key", "features"), k=k, metric=metric,
+                         prune_slack=prune_slack)
     return decode_items(ranked, decoder)
 
 

@@ -18,8 +18,11 @@ from itemkin.sources import files
 from itemkin.sources.sinks import write_with_header
 
 
+APPROX_SLACK = 0.05  # may miss a neighbour scoring within 5% of the bound that stopped the scan
+
+
 def neighbours_from_tables(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
-                           metric: str = "dot") -> DataFrame:
+                           metric: str = "dot", prune_slack: float | None = None) -> DataFrame:
     valid = valid_dictionary(spark, tables_dir)
     return similar_items(
         files.distinct_queries(query_lines(spark, tables_dir)),
@@ -28,6 +31,7 @@ def neighbours_from_tables(spark: SparkSession, tables_dir: str, k: int = DEFAUL
         load(spark, tables_dir, "item_factors"),
         k=k,
         metric=metric,
+        prune_slack=prune_slack,
     )
 
 
@@ -65,12 +69,12 @@ def score_all_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_items(query_vectors(status), items, k=None, min_similarity=None)
 
 
-def all_item_neighbours(factors: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def all_item_neighbours(factors: DataFrame, k: int = DEFAULT_K, prune_slack: float | None = None) -> DataFrame:
     """Every item's ``k`` most similar other items by positive inner product."""
     queries = factors.select(
         F.col("item_key").alias("query_id"), F.col("item_key").alias("query_key"), F.col("features").alias("qvec")
     )
-    ranked = score_items(queries, factors.select("item_key", "features"), k=k)
+    ranked = score_items(queries, factors.select("item_key", "features"), k=k, prune_slack=prune_slack)
     return ranked.select(
         F.col("query_id").alias("item_key"),
         F.col("rank").cast("int").alias("rank"),
@@ -84,12 +88,17 @@ def all_items_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-best neighbours per query; the blocked exact scan meets any recall target."""
-    return neighbours_from_tables(spark, tables_dir)
+    """Near-best neighbours per query from a norm-ordered scan that stops early.
+
+    Similarities are exact for the returned items; a neighbour can be missed
+    only when its score lies within the slack of the bound that ended the scan.
+    """
+    return neighbours_from_tables(spark, tables_dir, prune_slack=APPROX_SLACK)
 
 
 def approx_all_items_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return all_item_neighbours(load(spark, tables_dir, "item_factors"))
+    """Near-best neighbours of every item, by the same early-stopping scan."""
+    return all_item_neighbours(load(spark, tables_dir, "item_factors"), prune_slack=APPROX_SLACK)
 
 
 def neighbours_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def brute_force(qs, items, k, metric="dot"):
     return out
 
 
-@pytest.mark.parametrize("metric", ["dot", "cosine"])
-def test_blocked_scan_equals_brute_force(spark, metric):
+@pytest.mark.parametrize("metric,slack", [("dot", None), ("cosine", None), ("dot", 0.0)])
+def test_blocked_scan_equals_brute_force(spark, metric, slack):
     rng = np.random.default_rng(3)
     vecs = np.round(rng.normal(size=(300, 3)), 1).astype(np.float32)  # rounding creates exact ties
     items = [(int(i), [float(x) for x in v]) for i, v in zip(range(-150, 150), vecs)]
@@ -66,7 +66,7 @@ def test_blocked_scan_equals_brute_force(spark, metric):
     qs = [(f"q{k}", k, v) for k, v in items[:40]] + [("outside", 10_000, [1.0, 2.0, 3.0])]
     qdf = spark.createDataFrame(qs, "query_id string, query_key int, qvec array<float>")
     idf = spark.createDataFrame(items, "item_key int, features array<float>")
-    got = score_items(qdf, idf, k=7, metric=metric, query_block_rows=9, item_block_rows=50)
+    got = score_items(qdf, idf, k=7, metric=metric, query_block_rows=9, item_block_rows=50, prune_slack=slack)
     want = brute_force(qs, items, 7, metric)
     got = ranked(got)
     assert set(got) == set(want)
@@ -131,3 +131,26 @@ def test_als_is_repeatable_and_rejects_empty_input(spark):
     assert a == b
     with pytest.raises(als.EmptyRatingsError):
         als.train_als(ratings.where(F.lit(False)))
+
+
+def test_pruned_scan_recall_on_given_vectors(spark, data_root):
+    from itemkin.plans.similarity_jobs import APPROX_SLACK
+
+    factors = spark.read.parquet(f"{data_root}/sf0.1/item_factors.parquet")
+    exact = all_item_neighbours(factors).select("item_key", "neighbour_key").collect()
+    approx = all_item_neighbours(factors, prune_slack=APPROX_SLACK).collect()
+    want = {}
+    for r in exact:
+        want.setdefault(r["item_key"], set()).add(r["neighbour_key"])
+    got = {}
+    for r in approx:
+        got.setdefault(r["item_key"], set()).add(r["neighbour_key"])
+    recall = np.mean([len(want[i] & got.get(i, set())) / len(want[i]) for i in want])
+    assert recall >= 0.9
+    ranks = {}
+    for r in approx:
+        ranks.setdefault(r["item_key"], []).append((r["rank"], r["similarity"]))
+    for rows in ranks.values():
+        rows.sort()
+        assert [rank for rank, _ in rows] == list(range(1, len(rows) + 1))
+        assert all(a[1] >= b[1] > 0 for a, b in zip(rows, rows[1:]))
