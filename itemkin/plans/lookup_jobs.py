@@ -156,6 +156,6 @@ def rating_matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
         "n_items",
         "n_users",
-        (F.col("n_pairs") / (F.col("n_items") * F.col("n_users"))).alias("density"),
-        (F.col("top") / F.col("n_valid")).alias("top_item_share"),
+        F.try_divide(F.col("n_pairs"), F.col("n_items") * F.col("n_users")).alias("density"),
+        F.try_divide(F.col("top"), F.col("n_valid")).alias("top_item_share"),
     )

@@ -82,7 +82,7 @@ def top_products(reviews: DataFrame, n: int = 100) -> DataFrame:
     order = Window.orderBy(F.desc("n_reviews"), F.asc("product_id"))
     return top.select(
         F.row_number().over(order).alias("rank"), "product_id", "n_reviews",
-        (F.col("n_reviews") / total).alias("share"),
+        F.try_divide(F.col("n_reviews"), total).alias("share"),
     )
 
 
