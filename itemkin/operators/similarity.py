@@ -223,9 +223,10 @@ def resolve_queries(queries: DataFrame, product_keys: DataFrame) -> DataFrame:
     ``product_keys`` holds one ``(product_id, item_key)`` row per product. A
     query is never rehashed: a product missing from it stays unknown.
     """
-    return queries.join(product_keys.withColumnRenamed("product_id", "query_id"), "query_id", "left").select(
-        "query_id", "item_key"
-    )
+    # Written as a right join so that the query side, usually the small one,
+    # is the side adaptive execution may broadcast; the dictionary stays put.
+    keys = product_keys.select(F.col("product_id").alias("query_id"), "item_key")
+    return keys.join(queries, "query_id", "right").select("query_id", "item_key")
 
 
 def attach_status(resolved: DataFrame, factors: DataFrame, require_nonzero: bool = False) -> DataFrame:
@@ -233,7 +234,7 @@ def attach_status(resolved: DataFrame, factors: DataFrame, require_nonzero: bool
     vecs = factors.select(F.col("item_key"), F.col("features").alias("qvec"))
     if require_nonzero:
         vecs = vecs.where(norm("qvec") > 0)
-    joined = resolved.join(vecs, "item_key", "left")
+    joined = vecs.join(resolved, "item_key", "right")
     status = (
         F.when(F.col("item_key").isNull(), "unknown_id")
         .when(F.col("qvec").isNull(), "no_factors")
@@ -251,7 +252,8 @@ def query_vectors(status: DataFrame) -> DataFrame:
 
 def decode_items(ranked: DataFrame, decoder: DataFrame) -> DataFrame:
     """Map result keys to product ids through a one-row-per-key decoder; NULL when absent."""
-    return ranked.join(decoder.select("item_key", "product_id"), "item_key", "left").select(
+    # Right join: the ranked rows (queries x k) may be broadcast, the decoder is not shuffled.
+    return decoder.select("item_key", "product_id").join(ranked, "item_key", "right").select(
         "query_id", F.col("rank").cast("int").alias("rank"), "item_key", "product_id", "similarity"
     )
 
