@@ -1,0 +1 @@
+"""Column expressions: string keys, parsing of dirty text fields, vector products."""

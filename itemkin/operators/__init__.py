@@ -1,0 +1 @@
+"""DataFrame operators: ratings and dictionary building, similarity, ALS, graph components."""

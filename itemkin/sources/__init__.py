@@ -1,0 +1 @@
+"""Readers of raw inputs and the sinks that write outputs safely."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the review feed, dump files and query lists."""
