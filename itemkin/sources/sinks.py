@@ -1,6 +1,6 @@
 """Writing outputs: headerless text files, tables, and atomically published versions.
 
-Text outputs keep the original jobs' format (comma-separated, no header) and
+Text outputs use the established file format (comma-separated, no header) and
 refuse to overwrite an existing folder. Tables that readers depend on are
 published as versions: each run writes a new folder and, once the data is
 complete, adds a marker naming it; readers take the newest marker, so they
