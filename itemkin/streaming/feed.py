@@ -326,14 +326,22 @@ HOURLY_SCHEMA = "hour timestamp, product_id string, n_reviews bigint, epoch bigi
 
 
 def hourly_top_stream(spark: SparkSession, source_dir: str, root: str, top: int = 5,
-                      once: bool = True) -> DataFrame:
-    """Per arrival hour, the products receiving the most first deliveries."""
+                      disorder: str = "1 day", once: bool = True) -> DataFrame:
+    """Per arrival hour, the products receiving the most first deliveries.
+
+    Copies are dropped by review id (kept for good, so a redelivery months
+    later is still recognised). Counts are kept per one-hour window of
+    ``ingested_at``; the watermark, ``disorder`` behind the latest arrival,
+    lets Spark drop the state of hours that can no longer change.
+    """
     stream = (
         review_stream(spark, source_dir)
+        .withWatermark("ingested_at", disorder)
         .dropDuplicates(["review_id"])
         .where(F.col("product_id").isNotNull())
-        .groupBy(utc_hour("ingested_at").alias("hour"), "product_id")
+        .groupBy(F.window("ingested_at", "1 hour").alias("w"), "product_id")
         .agg(F.count(F.lit(1)).alias("n_reviews"))
+        .select(F.col("w.start").alias("hour"), "product_id", "n_reviews")
     )
     run_units(stream, root, lambda batch, epoch: {"hourly": batch.withColumn("epoch", F.lit(epoch))},
               output_mode="update", once=once)
