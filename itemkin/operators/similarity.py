@@ -160,13 +160,12 @@ def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
                 prune_slack: float | None = None) -> DataFrame:
     """Score queries against items; keep the best ``k`` per query (all when k is None).
 
-    With ``prune_slack`` (inner product, ``k`` and a threshold set) each block
-    is scanned longest items first and stops early; see ``_block_top_k_pruned``.
-
     ``queries``: ``query_id, query_key, qvec``; ``items``: ``item_key, features``.
     Returns ``query_id, item_key, similarity`` with ``rank`` added when k is set.
     Pairs with the query's own key are skipped; with ``min_similarity`` only
-    scores strictly above it are kept.
+    scores strictly above it are kept. With ``prune_slack`` (inner product,
+    ``k`` and a threshold set) each block is scanned longest items first and
+    stops early; see ``_block_top_k_pruned``.
     """
     # Query vectors are few (one per answerable query); keeping them while
     # they are counted and scored avoids resolving the queries twice. A lost
