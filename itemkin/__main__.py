@@ -25,6 +25,18 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--min-reviews", type=int, default=2)
         p.add_argument("--format", default="text", choices=["text", "parquet"])
 
+    for name in ("reviews-to-ratings", "reviews-to-dictionary"):
+        p = sub.add_parser(name, help="review feed table to a ratings or dictionary table")
+        p.add_argument("reviews")
+        p.add_argument("output")
+        p.add_argument("--min-reviews", type=int, default=2)
+
+    p = sub.add_parser("reviews-to-similar-items", help="review feed and query list to published neighbours")
+    p.add_argument("reviews")
+    p.add_argument("queries", help="query-list table with line_no and line")
+    p.add_argument("output_dir")
+    p.add_argument("-k", type=int, default=10)
+
     p = sub.add_parser("train-item-factors", help="ratings files to an item vector table")
     p.add_argument("ratings")
     p.add_argument("output")
@@ -48,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
 
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
-    from itemkin.plans import dump_jobs, similarity_jobs, training_jobs
+    from itemkin.plans import dump_jobs, feed_jobs, similarity_jobs, training_jobs
 
     result = None
     if args.job == "dump-to-ratings":
@@ -57,6 +69,13 @@ def main(argv: list[str] | None = None) -> None:
         dump_jobs.run_dump_to_dictionary(spark, args.input, args.output, args.min_reviews, args.format)
     elif args.job == "dump-to-user-dictionary":
         dump_jobs.run_dump_to_user_dictionary(spark, args.input, args.output, args.min_reviews, args.format)
+    elif args.job == "reviews-to-ratings":
+        result = feed_jobs.run_reviews_to_ratings(spark, args.reviews, args.output, args.min_reviews)
+    elif args.job == "reviews-to-dictionary":
+        feed_jobs.run_reviews_to_dictionary(spark, args.reviews, args.output, args.min_reviews)
+    elif args.job == "reviews-to-similar-items":
+        result = training_jobs.run_reviews_to_similar_items(spark, args.reviews, args.queries, args.output_dir,
+                                                            k=args.k)
     elif args.job == "train-item-factors":
         result = training_jobs.run_train_item_factors(spark, args.ratings, args.output, args.format)
     elif args.job == "ratings-to-similar-items":

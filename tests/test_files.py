@@ -96,3 +96,14 @@ def test_command_line_dump_to_dictionary(spark, scratch):
     main(["dump-to-dictionary", folder, out])
     rows = [line.strip() for name in os.listdir(out) if name.endswith(".csv") for line in open(os.path.join(out, name))]
     assert rows == ["2095,B1"]
+
+
+def test_command_line_reviews_to_ratings(spark, data_root, scratch):
+    from itemkin.__main__ import main
+    from itemkin.plans.feed_jobs import feed_ratings
+
+    reviews = f"{data_root}/sf0.001/reviews.parquet"
+    out = os.path.join(scratch, "ratings")
+    main(["reviews-to-ratings", reviews, out])
+    written = {tuple(r) for r in spark.read.parquet(out).collect()}
+    assert written == {tuple(r) for r in feed_ratings(spark.read.parquet(reviews)).collect()}
