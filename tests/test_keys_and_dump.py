@@ -167,10 +167,15 @@ def test_text_files_with_tiny_splits(spark, scratch):
         for nos in per_file.values():
             assert nos == list(range(1, len(nos) + 1))
         got = {tuple(r) for r in dump_ratings(lines).collect()}
+        ordered = {tuple(r) for r in dump_ratings(read_text_lines(spark, path, numbering="order")).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert EXPECTED_RATINGS <= got
     assert got - EXPECTED_RATINGS == {(-2117397969, 2068, "2.0")}
+    assert ordered == got
+    # At default split sizes both small files share one task.
+    packed = {tuple(r) for r in dump_ratings(read_text_lines(spark, path, numbering="order")).collect()}
+    assert packed == got
 
 
 def test_ratings_job_writes_headerless_files_and_refuses_existing_output(spark, scratch):
