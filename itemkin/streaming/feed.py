@@ -304,7 +304,8 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: b
             "day", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"),
             F.coalesce("n_products", F.lit(0)).alias("n_products"),
         )
-        return {"deltas": deltas, "late": late, "pairs": new_pairs}
+        horizon = rows.agg(F.max("ingested_at").alias("horizon"))
+        return {"deltas": deltas, "late": late, "pairs": new_pairs, "horizon": horizon}
 
     run_units(stream, root, process, once=once, partitions={"pairs": ["month"]})
 
@@ -316,6 +317,13 @@ def daily_counts_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def closed_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Only the days that can no longer change: the feed has arrived a week past their end."""
+    horizon = read_units(spark, root, "horizon", "horizon timestamp").agg(F.max("horizon")).scalar()
+    closes = (F.unix_date("day") + 1) * 86400 + WEEK_SECONDS
+    return daily_counts_table(spark, root).where(F.unix_seconds(horizon) > closes)
+
+
 def late_reviews_table(spark: SparkSession, root: str) -> DataFrame:
     return read_units(spark, root, "late", LATE_SCHEMA)
 

@@ -91,6 +91,8 @@ def test_streams_match_batch_results_and_survive_restart(spark, feed, scratch):
     assert set(late) == {6, 7, 8, 9} and late[6] == 37
     days = {r["day"]: (r["n_reviews"], r["n_products"]) for r in streams.daily_counts_table(spark, root).collect()}
     assert days == {dt.date(2010, 1, 1): (2, 1), dt.date(2010, 1, 2): (2, 1), dt.date(2010, 1, 3): (1, 1)}
+    # The feed ran 46 days past these days, so all of them are closed.
+    assert {r["day"] for r in streams.closed_daily_counts(spark, root).collect()} == set(days)
 
 
 def components_brute_force(edges):
