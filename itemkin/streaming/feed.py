@@ -33,6 +33,7 @@ from itemkin.operators.similarity import DEFAULT_K, similar_items
 from itemkin.operators.ratings import RATING_COLUMNS, usable_ratings
 from itemkin.plans.incremental_jobs import TRIPLE_SCHEMA
 from itemkin.plans.reports import utc_day, utc_hour
+from itemkin.session import checkpoint_root
 from itemkin.sources import files
 from itemkin.sources.dump import records_from_lines
 from itemkin.sources.feed import REVIEWS_SCHEMA
@@ -93,6 +94,7 @@ def run_units(stream: DataFrame, root: str, process: Callable[[DataFrame, int],
             write_unit(parts, root, epoch_id, partitions)
 
     use_disk_backed_state(stream.sparkSession)
+    checkpoint_root(stream.sparkSession)  # micro-batches cut lineage with checkpoint()
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{root}/_checkpoint")
