@@ -44,7 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/"))
     folder = tempfile.mkdtemp(prefix="itemkin-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 
