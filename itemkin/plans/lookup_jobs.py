@@ -159,3 +159,23 @@ def rating_matrix_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.try_divide(F.col("n_pairs"), F.col("n_items") * F.col("n_users")).alias("density"),
         F.try_divide(F.col("top"), F.col("n_valid")).alias("top_item_share"),
     )
+
+
+def run_rating_lines_quarantine(spark: SparkSession, input_path: str, output_path: str,
+                                fmt: str = "text") -> None:
+    """Write the rejected ratings lines with their reasons as a table; fails if it exists."""
+    from itemkin.sources.lines import read_lines
+    from itemkin.sources.sinks import write_table
+
+    write_table(files.rating_lines_quarantine(read_lines(spark, input_path, fmt)), output_path)
+
+
+def dictionary_line_counts(lines: DataFrame) -> DataFrame:
+    """One row: dictionary lines read, valid and rejected."""
+    valid = files.parse_dictionary_lines(lines).select("file_name", "line_no").withColumn("ok", F.lit(1))
+    flagged = lines.select("file_name", "line_no").join(valid, ["file_name", "line_no"], "left")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("ok").alias("n_valid"),
+        (F.count(F.lit(1)) - F.count("ok")).alias("n_rejected"),
+    )

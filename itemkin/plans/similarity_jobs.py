@@ -109,3 +109,10 @@ def neighbours_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "query_id", "rank", "item_key", "product_id", "similarity", "title", "price"
     )
 
+
+
+def run_all_items_top_k(spark: SparkSession, factors_path: str, output_path: str, k: int = DEFAULT_K) -> None:
+    """Write every item's ``k`` nearest items as a table; fails if it exists."""
+    from itemkin.sources.sinks import write_table
+
+    write_table(all_item_neighbours(spark.read.parquet(factors_path), k=k), output_path)

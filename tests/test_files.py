@@ -107,3 +107,22 @@ def test_command_line_reviews_to_ratings(spark, data_root, scratch):
     main(["reviews-to-ratings", reviews, out])
     written = {tuple(r) for r in spark.read.parquet(out).collect()}
     assert written == {tuple(r) for r in feed_ratings(spark.read.parquet(reviews)).collect()}
+
+
+def test_quarantine_and_neighbour_writers(spark, data_root, scratch):
+    from itemkin.plans.dump_jobs import run_dump_quarantine
+    from itemkin.plans.lookup_jobs import dictionary_line_counts, run_rating_lines_quarantine
+    from itemkin.plans.similarity_jobs import run_all_items_top_k
+
+    tables = f"{data_root}/sf0.01"
+    run_dump_quarantine(spark, f"{tables}/dump_lines.parquet", os.path.join(scratch, "dq"), fmt="parquet")
+    assert spark.read.parquet(os.path.join(scratch, "dq")).count() > 0
+    folder = write(os.path.join(scratch, "ratings"), "part-00000", RATING_LINES)
+    run_rating_lines_quarantine(spark, folder, os.path.join(scratch, "rq"))
+    assert spark.read.parquet(os.path.join(scratch, "rq")).count() == 7
+    counts = dictionary_line_counts(read_text_lines(spark, write(os.path.join(scratch, "d"), "d.txt",
+                                                                 DICTIONARY_LINES))).first()
+    assert (counts["n_lines"], counts["n_valid"], counts["n_rejected"]) == (6, 4, 2)
+    run_all_items_top_k(spark, f"{tables}/item_factors.parquet", os.path.join(scratch, "nn"))
+    assert spark.read.parquet(os.path.join(scratch, "nn")).columns == ["item_key", "rank", "neighbour_key",
+                                                                       "similarity"]
