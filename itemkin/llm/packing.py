@@ -20,7 +20,10 @@ packed like different documents. Ids may be null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -29,34 +32,65 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 BUFFER_TOKENS = 1 << 23
-CACHED_WORDS = 300_000
+REMEMBERED = 400_000
+MARKS = b".,;:!?*$%&#"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, sequence_id bigint, offset bigint"
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space, the ids of a text are those of its
-    words one after another, so each word is encoded once and remembered.
-    Words end at ASCII white space; the tokenizer handles any other inside them.
+    For tokenizers that lower-case, drop white space and split letters from
+    punctuation, the ids of a text are those of its words one after another, and
+    the ids of ``word,`` are those of ``word`` and of ``,``. Each is encoded
+    once and remembered. Words end at ASCII white space; the tokenizer handles
+    any other inside them.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[bytes, bytes] = {b"": b""}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        waiting: list[list[bytes]] = []
+        n = 0
         for text in texts:
-            words = (text or "").encode().split()
-            new = list({w for w in words if w not in self.known})
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known.clear()
-                    new = list(set(words))
-                found_ids = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                for word, found in zip(new, found_ids):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, words))
+            waiting.append((text or "").encode().split())
+            n += len(waiting[-1])
+            if n > 100_000:
+                yield from self._encode(waiting)
+                waiting, n = [], 0
+        yield from self._encode(waiting)
+
+    def _encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.parts) > 2 * REMEMBERED:
+            self.parts = {b"": b""}
+        split = {word: _without_marks(word) for word in set().union(*texts).difference(self.words)}
+        new = list({part for parts in split.values() for part in parts}.difference(self.parts))
+        for part, found in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
+            self.parts[part] = pack_ids("<%dI" % len(ids := found.ids), *ids)
+        for word, (core, marks) in split.items():
+            self.words[word] = self.parts[core] + self.parts[marks]
+        for words in texts:
+            yield b"".join(map(self.words.__getitem__, words))
+
+
+def _without_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word with A-Z lower-cased, and the marks behind its last letter or digit."""
+    core = word.rstrip(MARKS)
+    if core and (core[-1:].isalnum() or core[-1] > 127 and core.decode()[-1].isalpha()):
+        return core.lower(), word[len(core):]
+    return word, b""
+
+
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a Python worker, which serves one task after another, on one thread like any task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return WordEncoder(tokenizer_json)
 
 
 def pack(lengths: np.ndarray, capacity: int, keep: int = 0) -> Iterator[list[int]]:
@@ -122,7 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = encoder_for(shared.value)
         sequence = TaskContext.get().partitionId() << 33
         pieces: list[tuple] = []  # doc_id, piece, start, length, ids
         tokens = 0

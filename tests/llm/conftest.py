@@ -16,7 +16,8 @@ def prose(rng: random.Random, n_words: int, vocabulary: int = 400) -> str:
 def rows(seed: int = 1) -> list[tuple]:
     """Documents with copies, variants, shared passages, nulls, repeated rows and ids, and clashing columns."""
     rng = random.Random(seed)
-    texts: list[str | None] = [None, "", " \n\t ", "one", "two words", "x y \x1c z w", "Ünï 漢字 🙂 \u0085 end"]
+    texts: list[str | None] = [None, "", " \n\t ", "one", "two words", "x y \x1c z w", "Ünï 漢字 🙂 \u0085 end",
+                                "It's THE end... isn't it?! (yes.), a.b, 12,5%; É, e\u0301. ...,, <|endoftext|>, x<|endoftext|>. ´. 3². ǅ!"]
     base = [prose(rng, rng.randrange(20, 300)) for _ in range(25)]
     texts += base + base[:5] + base[:3]
     for text in base[5:12]:
