@@ -14,7 +14,7 @@ so a single row of 2^40 cells takes the place of several narrow rows. A cell's
 count is never less than that of any window behind it.
 
 The second pass reads only documents with a cell that counts two or more, and
-groups exactly only the windows behind such cells, by 128 bits of hash. No
+groups exactly only the windows behind such cells, by 96 bits of hash. No
 repeated window is lost, whatever the sketch's errors.
 
 Null texts have no words. Texts shorter than a window keep all words. Rows with
@@ -130,7 +130,7 @@ def removed_starts(docs: DataFrame, window: int = 50) -> DataFrame:
                 codes = words.codes(text)
                 at = np.flatnonzero(np.isin(
                     (_anchors(codes, words, window) % np.uint64(CELLS)).astype(np.int64), np.array(cells, np.int64)))
-                yield (words.hashes(codes, window, 0)[at].view(np.int64), words.hashes(codes, window, 1)[at].view(np.int64),
+                yield (words.hashes(codes, window, 0)[at].view(np.int64), words.hashes(codes, window, 1)[at].astype(np.uint32).view(np.int32),
                        np.full(len(at), np.iinfo(np.int64).max if doc_id is None else doc_id), np.full(len(at), key),
                        at.astype(np.int32))
 
@@ -140,9 +140,8 @@ def removed_starts(docs: DataFrame, window: int = 50) -> DataFrame:
     sketch = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell")
     suspects = cells.join(sketch, "cell").groupBy("key").agg(F.collect_set("cell").alias("cells"))
     repeated = docs.join(suspects, "key").select("key", "doc_id", "cells", "text").mapInArrow(
-        windows, "a bigint, b bigint, doc_id bigint, key bigint, start int")
-    first = repeated.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    first = first.where(F.col("first") < F.col("last")).drop("last")
+        windows, "a bigint, b int, doc_id bigint, key bigint, start int")
+    first = repeated.groupBy("a", "b").agg(F.min("doc_id").alias("first"))
     return (
         repeated.join(first, ["a", "b"]).where(F.col("doc_id") > F.col("first"))
         .groupBy("key").agg(F.collect_set("start").alias("starts"))
