@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 BUFFER_TOKENS = 1 << 23
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 MARKS = b".,;:!?*$%&#"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary, sequence_id bigint, offset bigint"
 
