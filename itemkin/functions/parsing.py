@@ -10,8 +10,8 @@ from pyspark.sql import Column, functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare
 # fraction. Surrounding spaces are allowed by the callers, not by the pattern.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 ANONYMOUS_PREFIX = "unknown"
 
@@ -31,7 +31,12 @@ def is_valid_score(col: str | Column) -> Column:
     NULL, blanks, ``NaN``, ``five`` and ``4,0`` are not valid. Out-of-range
     values such as ``10.0`` or ``-1.0`` are valid numbers and are kept.
     """
-    return F.coalesce(strip_spaces(col).rlike(DECIMAL_PATTERN), F.lit(False))
+    return is_finite_decimal(strip_spaces(col))
+
+
+def is_finite_decimal(text: Column) -> Column:
+    """True when the text is a decimal number that a double can hold."""
+    return F.coalesce(text.rlike(DECIMAL_PATTERN) & (F.abs(text.try_cast("double")) < float("inf")), F.lit(False))
 
 
 def score_value(col: str | Column) -> Column:

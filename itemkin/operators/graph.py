@@ -49,5 +49,5 @@ def bipartite_components(edges: DataFrame, left: str = "product_id", right: str
         ).limit(1).count()
         labels = new_labels
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {max_rounds} rounds")

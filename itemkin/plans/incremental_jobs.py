@@ -30,7 +30,8 @@ def merge_dictionary(existing: DataFrame, reviews: DataFrame, min_reviews: int =
     """Existing entries plus feed products that now have ``min_reviews`` named reviews.
 
     ``existing`` has one ``(item_key, product_id)`` row per product; those
-    rows keep their key even if it is not the product's hash.
+    rows keep their key even if it is not the product's hash, and their
+    ``origin`` if they have one, so merging again changes nothing.
     """
     named = reviews.where(F.col("product_id").isNotNull() & ~is_anonymous("user_id"))
     counts = named.groupBy("product_id").agg(F.countDistinct("review_id").alias("n"))
@@ -39,7 +40,8 @@ def merge_dictionary(existing: DataFrame, reviews: DataFrame, min_reviews: int =
         .join(existing.select("product_id"), "product_id", "left_anti")
         .select(string_key("product_id").alias("item_key"), "product_id", F.lit("new").alias("origin"))
     )
-    old = existing.select("item_key", "product_id", F.lit("existing").alias("origin"))
+    origin = F.col("origin") if "origin" in existing.columns else F.lit("existing").alias("origin")
+    old = existing.select("item_key", "product_id", origin)
     return old.unionByName(new)
 
 
@@ -65,7 +67,7 @@ def run_dictionary_upsert(spark: SparkSession, table_path: str, reviews_path: st
         valid = files.parse_dictionary_lines(lines)
         invalid = lines.count() - valid.count()
         current = files.winning_dictionary_lines(valid)
-    merged = merge_dictionary(current.select("item_key", "product_id"), spark.read.parquet(reviews_path),
+    merged = merge_dictionary(current, spark.read.parquet(reviews_path),
                               min_reviews)
     return {"invalid_lines": invalid, "published": publish_version(merged, table_path)}
 
@@ -75,6 +77,11 @@ def run_dictionary_upsert(spark: SparkSession, table_path: str, reviews_path: st
 TRIPLE_SCHEMA = "item_key int, user_key int, score_text string"
 
 
+MERGED_SCHEMA = "bucket bigint, n_reviews bigint"
+#: Units of one bucket that came later are numbered in steps of this.
+LATER_UNIT = 1_000_000_000
+
+
 def merge_ratings_batch(batch_reviews: DataFrame, state_dir: str, batch: int, min_reviews: int = 2,
                         score_col: str = "score") -> bool:
     """Upsert one batch of feed reviews into the incremental ratings state.
@@ -82,7 +89,8 @@ def merge_ratings_batch(batch_reviews: DataFrame, state_dir: str, batch: int, mi
     New distinct triples are kept; every item they touch is recounted over
     all triples seen so far, and the item's triples that the ratings table
     does not hold yet are added once the item has ``min_reviews``. A batch
-    that is already marked done is skipped, so replays add nothing.
+    that is already marked done is skipped, so replays add nothing. The
+    number of rows that it read is recorded beside the triples.
     """
     spark = batch_reviews.sparkSession
     if batch in committed_units(spark, state_dir):
@@ -95,7 +103,9 @@ def merge_ratings_batch(batch_reviews: DataFrame, state_dir: str, batch: int, mi
     touched = fresh.select("item_key").distinct()
     candidates = seen.join(touched, "item_key", "left_semi").unionByName(fresh)
     added = filter_min_support(candidates, min_reviews).join(published, RATING_COLUMNS, "left_anti")
-    return write_unit({"triples": fresh, "ratings": added}, state_dir, batch)
+    merged = batch_reviews.agg(F.count(F.lit(1)).alias("n_reviews")).select(
+        F.lit(batch % LATER_UNIT).cast("bigint").alias("bucket"), "n_reviews")
+    return write_unit({"triples": fresh, "ratings": added, "merged": merged}, state_dir, batch)
 
 
 def ratings_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -106,15 +116,26 @@ def run_ratings_incremental(spark: SparkSession, reviews: DataFrame, state_dir:
                             batch_seconds: int = 365 * 86400) -> DataFrame:
     """Process the feed in ``ingested_at`` batches, oldest first; return the ratings table.
 
-    Batches already marked done are skipped, so a restarted run continues
-    where it stopped. Late reviews are counted in the batch they arrive in.
+    A batch is read again only if the feed, to which rows are only added, now
+    holds more rows of it than were merged; triples already seen add nothing.
+    So a restarted run continues where it stopped, and reviews that reach the
+    feed after their batch was merged are still counted.
     """
     checkpoint_root(spark)
-    batch_col = F.floor(F.unix_seconds("ingested_at") / batch_seconds).cast("bigint")
-    keyed = reviews.withColumn("batch", batch_col)
-    batches = sorted(r["batch"] for r in keyed.select("batch").distinct().collect())
-    for b in batches:
-        merge_ratings_batch(keyed.where(F.col("batch") == b), state_dir, b, min_reviews)
+    bucket = F.floor(F.unix_seconds("ingested_at") / batch_seconds).cast("bigint")
+    in_feed = {r["bucket"]: r["n"] for r in reviews.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    merged = {r["bucket"]: r["n"] for r in read_units(spark, state_dir, "merged", MERGED_SCHEMA).groupBy(
+        "bucket").agg(F.max("n_reviews").alias("n")).collect()}
+    done = committed_units(spark, state_dir)
+    for b in sorted(b for b, n in in_feed.items() if b is not None and n > merged.get(b, 0)):
+        unit = b
+        while unit in done:
+            unit += LATER_UNIT
+        arrived = F.col("ingested_at")
+        batch = reviews.where((arrived >= F.timestamp_seconds(F.lit(b * batch_seconds)))
+                              & (arrived < F.timestamp_seconds(F.lit((b + 1) * batch_seconds))))
+        merge_ratings_batch(batch, state_dir, unit, min_reviews)
     return ratings_table(spark, state_dir)
 
 

@@ -141,7 +141,9 @@ PARAMETER_GRID = {"rank": [3, 10], "maxIter": [1, 10], "regParam": [0.01, 0.1]}
 
 def als_parameter_search(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
     """Cross-validated RMSE of each (rank, iterations, regularization) candidate; best marked."""
-    ratings = valid_ratings(spark, tables_dir).select("item_key", "user_key", F.col("score").cast("float"))
+    ratings = valid_ratings(spark, tables_dir).select("item_key", "user_key", F.col("score").cast("float"),
+        # All ratings of a pair are in one fold, so none is predicted from its own copy.
+        F.pmod(F.xxhash64("item_key", "user_key"), F.lit(folds)).cast("int").alias("fold"))
     estimator = ALS(userCol="user_key", itemCol="item_key", ratingCol="score", seed=als.DEFAULT_SEED,
                     coldStartStrategy="drop", nonnegative=False, implicitPrefs=False)
     grid = (
@@ -153,7 +155,7 @@ def als_parameter_search(spark: SparkSession, tables_dir: str, folds: int = 3) -
     )
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="score", predictionCol="prediction")
     cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=als.DEFAULT_SEED, parallelism=2)
+                        numFolds=folds, foldCol="fold", seed=als.DEFAULT_SEED, parallelism=2)
     fitted = cv.fit(ratings)
     rows = []
     for params, metric in zip(grid, fitted.avgMetrics):

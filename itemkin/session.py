@@ -31,8 +31,9 @@ def build_session(app_name: str = "itemkin", master: str | None = None) -> Spark
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a fresh private folder
-    is created and registered, so ``DataFrame.checkpoint`` works either way.
+    When a local session names none (a laptop or a test), a fresh private folder
+    is created and registered. On a cluster that would be a folder of one
+    machine, so there the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -42,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     folder = tempfile.mkdtemp(prefix="itemkin-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder

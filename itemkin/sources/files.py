@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from itemkin.functions.parsing import (
-    DECIMAL_PATTERN,
     INTEGER_PATTERN,
     int32_field,
+    is_finite_decimal,
     split_fields,
     strip_spaces,
 )
@@ -43,7 +43,7 @@ def _rating_reason() -> F.Column:
         .when(F.col("n_fields") < 3, "too_few_fields")
         .when(bad_int("f0"), "bad_item_key")
         .when(bad_int("f1"), "bad_user_key")
-        .when(~F.coalesce(F.col("f2").rlike(DECIMAL_PATTERN), F.lit(False)), "bad_score")
+        .when(~is_finite_decimal(F.col("f2")), "bad_score")
     )
 
 

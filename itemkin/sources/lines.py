@@ -20,6 +20,9 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, numbering: str = "exact") -> DataFrame:
     """Read text files as numbered lines, one row per ``\\n``-terminated line.
 
+    ``file_name`` is the file's full path, since files in different folders
+    may have the same name.
+
     Lines are split on ``\\n`` only, so a ``\\r`` before it stays in the line
     and callers decide how to treat it.
 
@@ -42,7 +45,6 @@ def read_text_lines(spark: SparkSession, path: str, numbering: str = "exact") ->
         .select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("row_id"),
         )
@@ -50,7 +52,7 @@ def read_text_lines(spark: SparkSession, path: str, numbering: str = "exact") ->
     if numbering == "order":
         in_task = F.col("row_id").bitwiseAND(F.lit((1 << 33) - 1))
         key = F.col("block_start") + in_task
-        return raw.select("file_name", key.alias("line_no"), "line")
+        return raw.select(F.col("file_path").alias("file_name"), key.alias("line_no"), "line")
     if numbering != "exact":
         raise ValueError(f"unknown numbering: {numbering!r}")
     split_key = ["file_path", "block_start"]
@@ -62,7 +64,7 @@ def read_text_lines(spark: SparkSession, path: str, numbering: str = "exact") ->
     )
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     return raw.join(splits.select(*split_key, "first_row_id", "offset"), split_key).select(
-        "file_name",
+        F.col("file_path").alias("file_name"),
         (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "line",
     )

@@ -19,8 +19,9 @@ POINTER = "_CURRENT"
 
 
 def write_headerless(df: DataFrame, path: str) -> None:
-    """Comma-separated text without a header; fails if ``path`` exists."""
-    df.write.mode("errorifexists").option("header", "false").csv(path)
+    """Values joined by commas, exactly as they are and without a header; fails if ``path`` exists."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    df.select(F.concat_ws(",", *fields).alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -28,7 +29,8 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_with_header(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).option("header", "true").csv(path)
+    (df.write.mode(mode).option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def _jvm_fs(spark: SparkSession, path: str):

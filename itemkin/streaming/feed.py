@@ -336,17 +336,17 @@ HOURLY_SCHEMA = "hour timestamp, product_id string, n_reviews bigint, epoch bigi
 
 
 def hourly_top_stream(spark: SparkSession, source_dir: str, root: str, top: int = 5,
-                      disorder: str = "1 day", once: bool = True) -> DataFrame:
+                      once: bool = True) -> DataFrame:
     """Per arrival hour, the products receiving the most first deliveries.
 
     Copies are dropped by review id (kept for good, so a redelivery months
     later is still recognised). Counts are kept per one-hour window of
-    ``ingested_at``; the watermark, ``disorder`` behind the latest arrival,
-    lets Spark drop the state of hours that can no longer change.
+    ``ingested_at``. There is no watermark: a review counts in its hour however
+    far out of order it arrives, and the state keeps one number per hour and
+    product.
     """
     stream = (
         review_stream(spark, source_dir)
-        .withWatermark("ingested_at", disorder)
         .dropDuplicates(["review_id"])
         .where(F.col("product_id").isNotNull())
         .groupBy(F.window("ingested_at", "1 hour").alias("w"), "product_id")

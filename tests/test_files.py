@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from itemkin.functions.parsing import is_valid_score
+from itemkin.sources.dump import rating_records
 from itemkin.sources.files import (
     read_dictionary,
     read_queries,
@@ -12,6 +14,7 @@ from itemkin.sources.files import (
     winning_dictionary_lines,
 )
 from itemkin.sources.lines import read_text_lines
+from itemkin.sources.sinks import write_headerless
 
 # Made-up ratings lines: valid ones, and one of each kind of defect.
 RATING_LINES = [
@@ -94,7 +97,7 @@ def test_command_line_dump_to_dictionary(spark, scratch):
     ])
     out = os.path.join(scratch, "out")
     main(["dump-to-dictionary", folder, out])
-    rows = [line.strip() for name in os.listdir(out) if name.endswith(".csv") for line in open(os.path.join(out, name))]
+    rows = [line.strip() for name in os.listdir(out) if name.startswith("part-") for line in open(os.path.join(out, name))]
     assert rows == ["2095,B1"]
 
 
@@ -126,3 +129,25 @@ def test_quarantine_and_neighbour_writers(spark, data_root, scratch):
     run_all_items_top_k(spark, f"{tables}/item_factors.parquet", os.path.join(scratch, "nn"))
     assert spark.read.parquet(os.path.join(scratch, "nn")).columns == ["item_key", "rank", "neighbour_key",
                                                                        "similarity"]
+
+
+def test_headerless_files_keep_values_exactly(spark, scratch):
+    path = os.path.join(scratch, "out")
+    rows = [(1, " 5.0 "), (2, 'a"b'), (3, "5.0"), (4, None)]
+    write_headerless(spark.createDataFrame(rows, "item_key int, text string"), path)
+    assert sorted(r[0] for r in spark.read.text(path).collect()) == ["1, 5.0 ", '2,a"b', "3,5.0", "4,"]
+
+
+def test_files_of_the_same_name_in_two_folders_stay_apart(spark, scratch):
+    for folder in ("a", "b"):
+        os.makedirs(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, "part-0.txt"), "w") as f:
+            f.write(f"product/productId: {folder}\nreview/userId: U\nreview/score: 1.0\n\n")
+    for numbering in ("exact", "order"):
+        lines = read_text_lines(spark, os.path.join(scratch, "*"), numbering)
+        assert sorted(r["product_id"] for r in rating_records(lines).collect()) == ["a", "b"]
+
+
+def test_scores_beyond_a_double_or_with_a_line_break_are_not_numbers(spark):
+    texts = spark.createDataFrame([("9" * 400,), ("5.0\n",), (" 5.0 ",)], "t string")
+    assert [r[0] for r in texts.select(is_valid_score("t")).collect()] == [False, False, True]

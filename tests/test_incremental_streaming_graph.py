@@ -54,6 +54,14 @@ def test_incremental_ratings_equal_full_rebuild_and_resume(spark, feed, scratch)
     assert ratings_table(spark, state).count() == len(full)
 
 
+def test_reviews_that_arrive_between_runs_are_counted(spark, scratch):
+    state = os.path.join(scratch, "state")
+    for part in (FEED[:5], FEED[:7], FEED):
+        rows = spark.createDataFrame(part, REVIEWS_SCHEMA)
+        got = run_ratings_incremental(spark, rows, state, batch_seconds=86400 * 365)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, feed_jobs.feed_ratings(rows).collect()))
+
+
 def test_published_versions(spark, scratch):
     table = os.path.join(scratch, "table")
     assert read_published(spark, table) is None
@@ -162,13 +170,10 @@ def test_dictionary_upsert_rerun_adds_nothing(spark, data_root, scratch):
     table = os.path.join(scratch, "dictionary")
     first = run_dictionary_upsert(spark, table, f"{tables}/reviews.parquet", f"{tables}/dictionary_lines.parquet")
     assert first["invalid_lines"] >= 0
-    once = {(r["item_key"], r["product_id"]) for r in read_published(spark, table).collect()}
-    origins = {r["origin"] for r in read_published(spark, table).collect()}
-    assert origins <= {"existing", "new"}
+    once = sorted(map(tuple, read_published(spark, table).collect()))
+    assert {row[-1] for row in once} == {"existing", "new"}
     run_dictionary_upsert(spark, table, f"{tables}/reviews.parquet")
-    again = read_published(spark, table).collect()
-    assert {(r["item_key"], r["product_id"]) for r in again} == once
-    assert {r["origin"] for r in again} == {"existing"}
+    assert sorted(map(tuple, read_published(spark, table).collect())) == once
 
 
 def test_retrain_publishes_a_readable_version(spark, data_root, scratch):

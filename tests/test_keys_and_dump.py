@@ -188,7 +188,7 @@ def test_ratings_job_writes_headerless_files_and_refuses_existing_output(spark,
     assert stats["n_anonymous"] == 2
     rows = set()
     for name in os.listdir(out):
-        if name.endswith(".csv"):
+        if name.startswith("part-"):
             for line in open(os.path.join(out, name)):
                 a, b, c = line.rstrip("\n").split(",")
                 rows.add((int(a), int(b), c))
