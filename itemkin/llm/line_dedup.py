@@ -1,13 +1,16 @@
 """Deleting lines that a later document shares with an earlier one, by patience diff.
 
-Documents that overlap are found through the hashes of their lines. Each line
-leads only to the first document that has it (the one with the smallest id), so
-a group of copies gives one pair per copy and not all pairs, and a line in a
-third of all documents costs one row for each of them. Common lines therefore
-need no limit; a shared rare line and a shared common one count alike.
-
-Of each pair, the shared lines are aligned by patience diff: lines that both
-have once anchor the alignment, which is the longest series of them in the same
+Documents that overlap are found through the hashes of their lines, of each two
+lines that follow each other, and of the whole text. Each of these leads only to
+the first document that has it (the one with the smallest id), so a group of
+copies gives one pair per copy and not all pairs, and a line in a third of all
+documents costs one row for each of them. Common lines therefore need no limit;
+a shared rare line and a shared common one count alike. Neighbours and whole
+texts lead a copy to its original even if other documents have all its lines in
+another order.
+
+Of each pair, all lines that both documents have are aligned by patience diff,
+whichever document had them first: lines that both have once anchor the alignment, which is the longest series of them in the same
 order in both. To make every line unique, the second occurrence of a line in a
 document only matches the second one in the other, and so on.
 
@@ -25,12 +28,15 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from itemkin.session import checkpoint_root
+
 LAST = (1 << 63) - 1
 
 
@@ -58,16 +64,21 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
     return series[::-1]
 
 
-def _aligned_lines(pairs: Column) -> Column:
-    """``aligned`` over a column of arrays of ``own, other`` positions."""
+def _aligned_lines(lines: Column, others: Column) -> Column:
+    """Positions in the first document of the lines that align, from two columns of arrays of ``at, line``."""
 
     @F.arrow_udf("array<int>")
-    def align(rows: pa.Array) -> pa.Array:
-        own, other = (rows.flatten().field(i).to_pylist() for i in (0, 1))
-        ends = np.cumsum([0, *(len(r) for r in rows)]).tolist()
-        return pa.array([aligned(list(zip(own[a:b], other[a:b]))) for a, b in zip(ends, ends[1:])], pa.list_(pa.int32()))
+    def align(lines: pa.Array, others: pa.Array) -> pa.Array:
+        (at, line, ends), (other_at, other_line, other_ends) = (
+            (*(rows.flatten().field(i).to_pylist() for i in (0, 1)), np.cumsum([0, *(len(r) for r in rows)]).tolist())
+            for rows in (lines, others))
+        series = []
+        for (a, b), (c, d) in zip(pairwise(ends), pairwise(other_ends)):
+            where = dict(zip(other_line[c:d], other_at[c:d]))
+            series.append(aligned([(own, where[x]) for own, x in zip(at[a:b], line[a:b]) if x in where]))
+        return pa.array(series, pa.list_(pa.int32()))
 
-    return align(pairs)
+    return align(lines, others)
 
 
 def without_lines(text: str | None, shared: list[int] | None, min_words: int) -> tuple[str | None, int, int]:
@@ -102,10 +113,15 @@ def shared_lines(docs: DataFrame) -> DataFrame:
             rows = []
             for key, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 seen: Counter[bytes] = Counter()
+                digests = []
+                doc_id = LAST if doc_id is None else doc_id
                 for at, _, line in _lines(text.as_py()):
                     seen[line] += 1
-                    digest = xxhash.xxh3_128_digest(line, seed=seen[line])
-                    rows.append((key, LAST if doc_id is None else doc_id, at, digest))
+                    digests.append(xxhash.xxh3_128_digest(line, seed=seen[line]))
+                    rows.append((key, doc_id, at, digests[-1]))
+                if len(digests) > 1:
+                    series = {b"".join(digests), *(a + b for a, b in pairwise(digests))}
+                    rows += [(key, doc_id, None, xxhash.xxh3_128_digest(s)) for s in series]
             if rows:
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -114,14 +130,15 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("key", "doc_id", "text").mapInArrow(hashed, "key bigint, doc_id bigint, at int, line binary")
     lines = lines.select("key", "doc_id", "at", *[
         F.conv(F.hex(F.substring("line", start, 8)), 16, -10).cast("bigint").alias(name) for name, start in (("a", 1), ("b", 9))])
-    first = (
-        lines.groupBy("a", "b").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"),
-                                    F.min_by("at", "doc_id").alias("other"))
-        .where("holder < last").drop("last")
-    )
-    pairs = lines.join(first, ["a", "b"]).where("doc_id > holder").groupBy("key", "holder").agg(
-        F.collect_set(F.struct("at", "other")).alias("pairs"))
-    return pairs.select("key", _aligned_lines(F.col("pairs")).alias("own")).groupBy("key").agg(
+    first = lines.groupBy("a", "b").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    # Rows without a position only lead to a document. Within a pair, half a hash tells lines apart.
+    checkpoint_root(docs.sparkSession)
+    shared = lines.join(first.drop("last"), ["a", "b"]).groupBy("key", "doc_id").agg(
+        F.collect_set(F.when(F.col("at").isNotNull(), F.struct("at", F.col("a").alias("line")))).alias("lines"),
+        F.collect_set(F.when(F.col("holder") < F.col("doc_id"), F.col("holder"))).alias("holders")).checkpoint()
+    pairs = shared.select("key", "lines", F.explode("holders").alias("holder")).join(
+        shared.select(F.col("doc_id").alias("holder"), F.col("lines").alias("others")), "holder")
+    return pairs.select("key", _aligned_lines(F.col("lines"), F.col("others")).alias("own")).groupBy("key").agg(
         F.flatten(F.collect_list("own")).alias("lines"))
 
 

@@ -138,6 +138,16 @@ def test_copies_lose_all_lines_and_the_first_loses_none(odd_documents, no_docume
     assert without_shared_lines(no_documents).count() == 0
 
 
+def test_copies_of_several_lines_lose_all_when_others_have_them_in_another_order(spark):
+    a, b, c, d, new = (f"The {n} line has more than five words." for n in ("first", "second", "third", "fourth", "new"))
+    texts = [f"{c}\n{a}", f"{a}\n{b}\n{c}", f"{a}\n{b}\n{c}",  # 2 has its middle line first
+             f"{d}\n{b}", f"{b}\n{a}\n{d}", f"{b}\n{a}\n{d}", f"{b}\n{a}\n{d}\n{new}"]  # 4 has none of its lines first
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in without_shared_lines(docs).collect()}
+    assert got[0] == texts[0] and got[1] != ""
+    assert [got[i] for i in (2, 5, 6)] == ["", "", new]
+
+
 def test_short_blocks_stay():
     assert without_lines("a b\nc d\n\nx", [0, 1], 5)[0] == "a b\nc d\n\nx"
     assert without_lines("a b c\n\nc d\nx", [0, 2], 5) == ("\nx", 3, 2)
