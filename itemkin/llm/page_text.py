@@ -10,6 +10,11 @@ small labelled pages below, tells which blocks belong to the article. The two
 facts are needed because an advert and a short paragraph can have the same
 number of words and no links.
 
+Names can mislead, so two limits hold. A form, or an element with a name such
+as "content-with-sidebar", isn't set apart if it holds most of the article (on
+pages without an article element: most of the text). What lies around <main>
+doesn't count inside it.
+
 Kept blocks are joined in page order by one space. Character references are
 decoded, white space inside a block becomes one space, and nothing is cut.
 Null and empty pages, and pages without an article, give an empty text.
@@ -41,28 +46,39 @@ APART_NAMES = set("ad ads advert adverts advertisement advertising adsense adslo
                   "cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe subscription "
                   "signup login comment comments disqus reply replies respond discussion share sharing social related "
                   "recommended pagination pager toolbar copyright disclaimer form search".split())
+#: Names of text by readers, which can be longer than the article.
+READER_NAMES = set("comment comments disqus reply replies respond discussion".split())
 #: An end tag that may be left out: the tag's start closes an open element of these.
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+OUTSIDE = (False, False, False, -1, False)
+
+
 class _Blocks(HTMLParser):
-    """Collects ``[text pieces, linked words, in_article, set_apart]`` for each block."""
+    """Collects ``(text, linked words, in article, set apart, wrapper)`` for each block.
+
+    ``wrapper`` is the place in ``wrappers`` of the innermost element around the
+    block that may be set apart, depending on how much it holds, or -1.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool, bool]] = []  # tag, unseen, in article, set apart, in link
-        self.blocks: list[tuple[str, int, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool, int, bool]] = []  # tag, unseen, in article, set apart, wrapper, in link
+        self.blocks: list[tuple[str, int, bool, bool, int]] = []
+        self.wrappers: list[tuple[int, bool, bool]] = []  # wrapper around it, in article, is a form
         self.pieces: list[str] = []
         self.linked = 0
-        self.state = (False, False, False, False)
+        self.where: tuple[bool, bool, int] | None = None
+        self.state = OUTSIDE
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
             self.blocks.append((text, self.linked, *self.where))
-        self.pieces, self.linked = [], 0
+        self.pieces, self.linked, self.where = [], 0, None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -71,17 +87,22 @@ class _Blocks(HTMLParser):
             return
         if tag in CLOSES and self.open and self.open[-1][0] in CLOSES[tag]:
             self.handle_endtag(self.open[-1][0])
-        unseen, article, apart, link = self.state
+        unseen, article, apart, wrapper, link = self.state
         own_article = tag in ("article", "main")
         named = dict(attrs)
         if tag not in ("html", "body", "article", "main"):
             names = f"{named.get('id') or ''} {named.get('class') or ''}".split()
-            words = {w.lower() for n in names if not re.match("(has|with|no|without)-", n) for w in WORD.findall(n)}
-            if article:
-                words -= {"header"}  # an article's own header holds its headline
-            apart = (apart or tag in APART_TAGS or (tag == "header" and not article)
-                     or (named.get("role") or "").lower() in APART_ROLES or bool(words & APART_NAMES))
-        self.state = (unseen or tag in UNSEEN, article or own_article, apart, link or tag == "a")
+            names = [{w.lower() for w in WORD.findall(n)} for n in names if not re.match("(has|with|no|without)-", n)]
+            listed = APART_NAMES - {"header"} if article else APART_NAMES  # an article's own header holds its headline
+            apart = (apart or tag in APART_TAGS - {"form"} or (tag == "header" and not article)
+                     or (named.get("role") or "").lower() in APART_ROLES
+                     or any(words and words <= listed or words & READER_NAMES for words in names))
+            if tag == "form" or any(words & listed for words in names):
+                self.wrappers.append((wrapper, article, tag == "form"))
+                wrapper = len(self.wrappers) - 1
+        elif tag == "main":
+            apart, wrapper = False, -1
+        self.state = (unseen or tag in UNSEEN, article or own_article, apart, wrapper, link or tag == "a")
         self.open.append((tag, *self.state))
 
     def handle_endtag(self, tag: str) -> None:
@@ -90,18 +111,40 @@ class _Blocks(HTMLParser):
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if at is not None:
             del self.open[at:]
-            self.state = self.open[-1][1:] if self.open else (False, False, False, False)
+            self.state = self.open[-1][1:] if self.open else OUTSIDE
 
     def handle_data(self, data: str) -> None:
-        unseen, article, apart, link = self.state
+        unseen, article, apart, wrapper, link = self.state
         if unseen:
             return
-        if not self.pieces or not data.isspace():
-            self.where = (article, apart)
+        if not data.isspace():
+            self.where = (article, apart, wrapper)
         self.pieces.append(data)
         if link:
             self.linked += len(data.split())
 
+    def set_apart(self) -> list[bool]:
+        """Whether each block is set apart, now that it's known how much each wrapper holds."""
+        held = [(len(text) * (1 - min(linked / len(text.split()), 1)), article, wrapper)
+                for text, linked, article, apart, wrapper in self.blocks if not apart]
+        has_article = any(article for _, article, _ in held)
+        total = sum(size for size, article, _ in held if article or not has_article)
+        sizes, counts = [0.0] * len(self.wrappers), [0] * len(self.wrappers)
+        for size, article, wrapper in held:
+            if wrapper >= 0 and (article or not has_article):
+                sizes[wrapper] += size
+                counts[wrapper] += 1
+        for i in range(len(self.wrappers) - 1, -1, -1):
+            if (outer := self.wrappers[i][0]) >= 0:
+                sizes[outer] += sizes[i]
+                counts[outer] += counts[i]
+        marks = []
+        for (outer, in_article, form), size, count in zip(self.wrappers, sizes, counts):
+            # A single block is an advert or notice, unless it's an article or the only text.
+            whole = count > 1 or (has_article and not in_article) or (form and size == total)
+            marks.append((outer >= 0 and marks[outer]) or not (whole and 2 * size > total))
+        return [apart or (wrapper >= 0 and marks[wrapper]) for _, _, _, apart, wrapper in self.blocks]
+
 
 def page_blocks(html: str | None) -> list[tuple[str, list[float]]]:
     """Text and features of each block of a page, in page order."""
@@ -109,10 +152,10 @@ def page_blocks(html: str | None) -> list[tuple[str, list[float]]]:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    sizes = [(float(len(text.split())), linked) for text, linked, _, _ in reader.blocks]
+    sizes = [(float(len(text.split())), linked) for text, linked, *_ in reader.blocks]
     plain = [(0.0, 0.0), *[(n, min(linked / n, 1.0)) for n, linked in sizes], (0.0, 0.0)]
     return [(text, [*plain[i + 1], *plain[i], *plain[i + 2], float(article), float(apart)])
-            for i, (text, _, article, apart) in enumerate(reader.blocks)]
+            for i, ((text, _, article, *_), apart) in enumerate(zip(reader.blocks, reader.set_apart()))]
 
 
 #: Made-up pages for training. Blocks whose text starts with "+" belong to the article.
@@ -134,6 +177,11 @@ LABELLED_PAGES = [
     """<p>+A page without any frame at all still has its text in plain paragraphs.</p><p>+Brief.</p>
     <p><a href="/k">Back to the list of pages</a></p><div><a href="/l">Site map</a> <a href="/m">Imprint</a></div>
     <footer>Copyright</footer>""",
+    """<form id="aspnetForm"><div class="menu"><a href="/">Start</a></div><div id="text"><h1>+Repairing a clock</h1>
+    <p>+Take the hands off first and keep the screws in a cup.</p><p>+Then oil the wheels.</p>
+    </div><div class="footer">Opening hours of the shop and the way there</div></form>""",
+    """<div class="layout-sidebar-right"><article><h1>+Winter birds</h1><p>+Finches stay near the feeder all day long.</p>
+    </article><div class="sidebar">Walks and talks in the reserve this month</div></div>""",
 ]
 
 

@@ -26,6 +26,13 @@ PAGES = {
     "<article><p>One</p><div id='ad-3'>Buy this thing now for very little money</div><p>Two": "One Two",
     "<body class='has-sidebar'><div class='sidebar'>Side text of many words that nobody reads</div>"
     "<article class='notice'><p>Kept.</p></article></body>": "Kept.",
+    "<form id='aspnetForm'><div class='nav'><a href='/'>Home</a></div><div><h1>Title here</h1><p>The whole page lies in a form.</p>"
+    "<p>It goes on.</p></div><div class='footer'>Terms of use and more</div></form>": "Title here The whole page lies in a form. It goes on.",
+    "<form><main><p>Alone.</p></main></form>": "Alone.",
+    "<div class='content-with-sidebar'><article><p>Short text.</p></article><div class='sidebar'>Side text of many words that "
+    "nobody reads</div></div><div class='comments-area'><p>A long comment of a reader.</p><p>And one more.</p></div>": "Short text.",
+    "<main><h1>News</h1><div class='layout-sidebar-right'><p>The first paragraph of it.</p><p>The second one.</p></div></main>":
+        "News The first paragraph of it. The second one.",
     "<nav><ul><li><a href='/'>Home</a></li></ul></nav><article><p>" + "word " * 50_000 + "</p></article>": ("word " * 50_000).strip(),
 }
 
