@@ -10,10 +10,11 @@ small labelled pages below, tells which blocks belong to the article. The two
 facts are needed because an advert and a short paragraph can have the same
 number of words and no links.
 
-Names can mislead, so two limits hold. A form, or an element with a name such
+Names can mislead, so three limits hold. A form, or an element with a name such
 as "content-with-sidebar", isn't set apart if it holds most of the article (on
 pages without an article element: most of the text). What lies around <main>
-doesn't count inside it.
+doesn't count inside it. A named inline element, such as a share link at the
+end of a paragraph, doesn't set the rest of its block apart.
 
 Kept blocks are joined in page order by one space. Character references are
 decoded, white space inside a block becomes one space, and nothing is cut.
@@ -118,7 +119,8 @@ class _Blocks(HTMLParser):
         if unseen:
             return
         if not data.isspace():
-            self.where = (article, apart, wrapper)
+            # Within a block only inline elements differ; the text outside them decides.
+            self.where = min(self.where or (True, True, len(self.wrappers)), (article, apart, wrapper))
         self.pieces.append(data)
         if link:
             self.linked += len(data.split())
@@ -178,7 +180,7 @@ LABELLED_PAGES = [
     <p><a href="/k">Back to the list of pages</a></p><div><a href="/l">Site map</a> <a href="/m">Imprint</a></div>
     <footer>Copyright</footer>""",
     """<form id="aspnetForm"><div class="menu"><a href="/">Start</a></div><div id="text"><h1>+Repairing a clock</h1>
-    <p>+Take the hands off first and keep the screws in a cup.</p><p>+Then oil the wheels.</p>
+    <p>+Take the hands off first and keep the screws in a cup.</p><p>+Then oil the wheels. <a class="share" href="/s">Share</a></p>
     </div><div class="footer">Opening hours of the shop and the way there</div></form>""",
     """<div class="layout-sidebar-right"><article><h1>+Winter birds</h1><p>+Finches stay near the feeder all day long.</p>
     </article><div class="sidebar">Walks and talks in the reserve this month</div></div>""",

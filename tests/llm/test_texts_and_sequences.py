@@ -33,6 +33,8 @@ PAGES = {
     "nobody reads</div></div><div class='comments-area'><p>A long comment of a reader.</p><p>And one more.</p></div>": "Short text.",
     "<main><h1>News</h1><div class='layout-sidebar-right'><p>The first paragraph of it.</p><p>The second one.</p></div></main>":
         "News The first paragraph of it. The second one.",
+    "<article><p>Long text that goes on <a class='share'>Share</a></p><p>See the <span class='notice'>old</span></p>"
+    "<p><span class='ad'>Buy this thing now</span></p></article>": "Long text that goes on Share See the old",
     "<nav><ul><li><a href='/'>Home</a></li></ul></nav><article><p>" + "word " * 50_000 + "</p></article>": ("word " * 50_000).strip(),
 }
 
