@@ -7,13 +7,18 @@ by default), so that with probability ``1 - error`` no more than ``risk`` of a
 stratum's good documents are rejected:
 
 * The good documents of a stratum that pass the base rules are the holdout.
-* A cutoff is safe when the exact binomial (Clopper-Pearson) upper bound on
-  its share of wrongly rejected documents is at most the rule's part of
-  ``risk``. The bound is used as a test: seeing so few rejections must have
-  probability at most the rule's part of ``error``.
-* ``error`` is split over strata and rules (Bonferroni). Within one rule the
-  cutoffs are tested from the loosest to the strictest, stopping at the first
-  that fails, which needs no further correction.
+* Cutoffs are safe when the exact binomial (Clopper-Pearson) upper bound on
+  their share of wrongly rejected documents is at most ``risk``. The bound is
+  used as a test: seeing so few rejections must have probability at most the
+  test's part of ``error``.
+* Half of a stratum's part of ``error`` goes to all rules together: their
+  cutoffs tighten in step, and the whole ``risk`` is theirs. A few hundred
+  labels are enough for that, but one rule that rejects good documents stops all.
+* The other half goes to the rules one by one, each with its part of ``risk``.
+  That needs more labels, but each rule gets as strict as it can.
+* Cutoffs are tested from the loosest to the strictest, stopping at the first
+  that fails, which needs no further correction. Both results hold at once, so
+  the one that is more steps along is used.
 
 A stratum with too few labels certifies no cutoff, and its documents then
 only face the base rules.
@@ -26,6 +31,8 @@ good only if all its labels say so. Repeated rows each get their own result.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -119,28 +126,34 @@ def safe_cutoffs(good: DataFrame, risk: float = 0.02, error: float = 0.05) -> Da
     counts = [F.count(F.lit(1)).alias("n_good")]
     for rule, (_, cutoffs) in RULES.items():
         counts.append(F.array(*[F.count_if(_ratio(rule) > c) for c in cutoffs]).alias(rule))
+    steps = max(len(cutoffs) for _, cutoffs in RULES.values())
+    counts.append(F.array(*[
+        F.count_if(reduce(or_, [_ratio(rule) > cutoffs[min(i, len(cutoffs) - 1)] for rule, (_, cutoffs) in RULES.items()]))
+        for i in range(steps)]).alias("together"))
     by_stratum = good.groupBy("stratum").agg(*counts)
     n_strata = good.agg(F.count_distinct(F.coalesce(F.concat(F.lit("="), "stratum"), F.lit("")))).scalar()
 
-    def strictest(rule: str) -> Column:
-        cutoffs, rules = RULES[rule][1], len(RULES)
+    def passed(rejected: list[int], n: int, risk: float, error: float) -> int:
+        """How many cutoffs are safe before the first that isn't."""
+        return next((i for i, k in enumerate(rejected) if at_most(k, n, risk) > error), len(rejected))
 
-        @F.arrow_udf("double")
-        def choose(rejected: pa.Array, n: pa.Array, n_strata: pa.Array) -> pa.Array:
-            chosen = []
-            for row, total, groups in zip(rejected.to_pylist(), n.to_pylist(), n_strata.to_pylist()):
-                best = None
-                for cutoff, k in zip(cutoffs, row):
-                    if at_most(k, total, risk / rules) > error / (rules * groups):
-                        break
-                    best = cutoff
-                chosen.append(best)
-            return pa.array(chosen, pa.float64())
+    names = [f"max_{rule}" for rule in RULES]
 
-        return choose(F.col(rule), F.col("n_good"), F.col("n_strata"))
+    @F.arrow_udf(f"struct<{','.join(f'{name}:double' for name in names)}>")
+    def choose(n: pa.Array, n_strata: pa.Array, together: pa.Array, *alone: pa.Array) -> pa.Array:
+        chosen = []
+        for total, strata, joint, *single in zip(*(c.to_pylist() for c in (n, n_strata, together, *alone))):
+            half = error / strata / 2
+            level = passed(joint, total, risk, half)
+            in_step = [min(level, len(rejected)) for rejected in single]
+            one_by_one = [passed(rejected, total, risk / len(RULES), half / len(RULES)) for rejected in single]
+            best = max(in_step, one_by_one, key=sum)
+            chosen.append({name: cutoffs[i - 1] if i else None for name, i, (_, cutoffs) in zip(names, best, RULES.values())})
+        return pa.array(chosen, pa.struct([(name, pa.float64()) for name in names]))
 
     return by_stratum.withColumn("n_strata", n_strata).select(
-        "stratum", "n_good", *[strictest(rule).alias(f"max_{rule}") for rule in RULES])
+        "stratum", "n_good", choose("n_good", "n_strata", "together", *RULES).alias("chosen")).select(
+        "stratum", "n_good", "chosen.*")
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",

@@ -74,6 +74,14 @@ def test_a_cutoff_that_rejects_good_documents_is_not_chosen(spark):
     assert row.n_good == 3000 and row.max_symbols_per_word == 1.0 and row.max_chars_per_word == 20.0
 
 
+def test_a_few_hundred_good_documents_certify_all_rules(spark):
+    good = spark.range(1200).select(
+        F.concat(F.lit("s"), F.col("id") % 4).alias("stratum"), F.lit(100).alias("n_words"), F.lit(500).alias("word_chars"),
+        F.lit(0).alias("n_symbols"), F.lit(0).alias("n_dup_lines"))
+    assert {tuple(r)[1:] for r in safe_cutoffs(good).collect()} == {(300, 0.3, 20.0, 0.1)}
+    assert {tuple(r)[1:] for r in safe_cutoffs(good.where("id < 800")).collect()} == {(200, None, None, None)}
+
+
 def test_empty_tables(no_documents):
     labels = no_documents.sparkSession.createDataFrame([], "doc_id bigint, quality int")
     assert apply_quality_rules(no_documents, labels).count() == 0
