@@ -76,16 +76,24 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
 def with_next(docs: DataFrame, per_range: int = 1000) -> DataFrame:
     """``docs`` (``doc_id`` and other columns) plus a struct ``next``: the row with the next smaller id.
 
-    After the smallest id comes the largest. Ids are cut into equal ranges of
-    about ``per_range`` rows. Each range is ordered by itself and also gets a
+    After the smallest id comes the largest. Ids are cut at their quantiles into
+    ranges of about ``per_range`` rows (more if that gives over 5,000 ranges),
+    however unevenly the ids are spread. Each range is ordered by itself and also gets a
     copy of the row that follows its last one. Rows with a null id follow the
     smallest id. Among repeated ids the order is that of the other columns.
     """
-    span = docs.agg(F.struct(F.min("doc_id").alias("low"), F.greatest(
-        F.ceil((F.max("doc_id") - F.min("doc_id") + 1) * per_range / F.count("doc_id")), F.lit(1)).alias("width"),
-    ).alias("span")).scalar()
-    # Null ids form the last range.
-    cut = F.coalesce(F.floor((F.col("doc_id") - span["low"]) / span["width"]), F.lit(-1)).alias("__range")
+    ids = docs.select("doc_id")
+    n_ranges = min(ids.count() // per_range + 1, 5000)
+    listed = lambda values, kind: F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+    cuts = ids.agg(F.percentile_approx("doc_id", listed([i / n_ranges for i in range(1, n_ranges)] or [0.5], "double"),
+                                       20 * n_ranges)).first()[0]
+    cuts = sorted(set(cuts or [0]))
+    bounds = listed(cuts, "bigint")
+    # Binary search for the number of cuts up to the id. Null ids form the last range.
+    steps = listed([1 << i for i in reversed(range(len(cuts).bit_length()))], "int")
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    cut = F.when(F.col("doc_id").isNotNull(), found).otherwise(-1).alias("__range")
     downward = Window.orderBy(F.desc("__range"))
     # The largest id of a range follows the range above it; that of the highest range follows the lowest.
     firsts = counted(

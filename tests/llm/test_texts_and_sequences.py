@@ -150,6 +150,13 @@ def test_next_document_and_equal_fingerprints(odd_documents, no_documents):
     assert len({f for fs in by_text.values() for f in fs}) == len(by_text)
 
 
+def test_next_document_of_far_apart_ids(spark):
+    ids = [-(1 << 63), *range(1, 400), 10**12, (1 << 63) - 1]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id bigint, text string")
+    rows = fingerprints.with_next(docs, per_range=20)
+    assert {r.doc_id: r.next.doc_id for r in rows.collect()} == dict(zip(ids, [ids[-1], *ids]))
+
+
 def test_edits_are_located(spark):
     a = "First line. More of it.\nSecond line.\n\nNew section.\nIts end."
     b = a.replace("Its end", "Another end")
