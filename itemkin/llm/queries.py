@@ -1,4 +1,4 @@
-"""The operators applied to a folder of Parquet tables: ``documents``, ``labels`` and ``pages``.
+"""The operators applied to a folder of Parquet tables: ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
 Each function takes the session and the folder and judges every row of its table.
 """
@@ -17,6 +17,7 @@ from itemkin.llm.packing import pack_documents
 from itemkin.llm.passages import without_repeated_passages
 from itemkin.llm.quality_rules import apply_quality_rules
 from itemkin.llm.simhash import near_duplicate_groups
+from itemkin.llm.whitening import on_grid, whiten
 
 TOKENIZER = "word_bpe_49k.json"
 #: Hosts and paths whose rules come before the spam words; a rule also holds for subdomains.
@@ -120,3 +121,14 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.likeness(own, other).alias("near_edited"),
         fingerprints.likeness(own, F.col("next_fingerprint")).alias("near_next"),
         F.size(fingerprints.changed_paragraphs(own, other)).alias("n_changed_paragraphs"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of each embedding, one row each."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", on_grid(F.col("embedding")).alias("grid"))
+    white, model, error = whiten(vectors, "grid", count=8)
+    explained = [float(e / model.total_variance) for e in model.eigenvalues] if model else []
+    return white.select("vec_id", "__white.deviation", F.posexplode("__white.values").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"),
+        "deviation", "whitened", F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"))
