@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from itemkin.llm import fingerprints, page_text, url_rules
+from itemkin.llm.chat_format import chat_text, format_chats, learnt_texts, read_chat
 from itemkin.llm.compression_quality import fit_quality_model, quality_score
 from itemkin.llm.line_dedup import without_shared_lines
 from itemkin.llm.mixing import mix_sources
@@ -132,3 +133,17 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("bigint").alias("n"),
         "deviation", "whitened", F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(error).alias("identity_error"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Formats conversations, reads the turns back and sums up what a model would see and learn.
+
+    ``turns`` has ``conv_id, turn, role, text``.
+    """
+    chats = format_chats(turns).select("*", chat_text(F.col("segments")).alias("formatted"),
+                                       F.array_join(learnt_texts(F.col("segments")), "").alias("learnt"))
+    said = F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chats.withColumn("read", read_chat(F.col("formatted"))).select(
+        "conv_id", F.size("read").cast("bigint").alias("n_turns"), F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"), "misplaced", "complete")
