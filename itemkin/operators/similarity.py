@@ -4,11 +4,13 @@ The lookups (query → key → vector, key → product) are ordinary joins. The
 scoring is the expensive part: every query against every item. Instead of a
 nested-loop join that would materialise all query × item pairs, queries and
 items are hashed into blocks; each (query block, item block) pair meets in
-one task of a cogrouped ``applyInPandas``, where NumPy scores the block and
-keeps only the block's best ``k`` per query. A final ``row_number() <= k``
-window merges the per-block winners. Both sides are replicated only by the
-number of blocks on the other side, so no task ever holds all queries or all
-items, and the shuffle carries at most ``k`` rows per query and item block.
+one task of a cogrouped ``applyInPandas``, where NumPy scores a few thousand
+rows at a time and keeps only the block's best ``k`` per query. A final
+``row_number() <= k`` window merges the per-block winners. Both sides are
+replicated only by the number of blocks on the other side, so no task ever
+holds all queries or all items, and the shuffle carries at most ``k`` rows per
+query and item block. Items that a query has already seen travel with it, each
+to the block that holds the item.
 
 Scores are summed component by component, left to right, in double, so they
 equal the SQL expression ``aggregate(zip_with(q, v, (a, b) -> a * b), 0D, ...)``
@@ -22,14 +24,16 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from itemkin.functions.vectors import norm
+from itemkin.functions.vectors import dot, norm
+from itemkin.session import checkpoint_root
 
 DEFAULT_K = 10
-QUERY_BLOCK_ROWS = 2048
-ITEM_BLOCK_ROWS = 65536
+BLOCK_ROWS = 32768
+#: Queries and items scored at once inside a block: a matrix of 32 MB.
+_QUERY_CHUNK = 1024
 _CHUNK = 4096
 
 # The block scorer runs in Python workers; shipping this module's code with
@@ -58,49 +62,66 @@ def _norms(m: np.ndarray) -> np.ndarray:
     return np.sqrt(acc)
 
 
-def _block_top_k(qdf: pd.DataFrame, idf: pd.DataFrame, k: int | None, min_similarity: float | None,
+def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """Which columns hold each row's ``k`` best finite scores; of equal ones the first."""
+    if scores.shape[1] <= k:
+        return np.isfinite(scores)
+    kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1 : k]
+    best = (scores >= kth) & np.isfinite(scores)
+    tied = np.flatnonzero(best.sum(axis=1) > k)
+    if len(tied):
+        better = scores[tied] > kth[tied]
+        equal = best[tied] & ~better
+        best[tied] = better | (equal & (np.cumsum(equal, axis=1) <= k - better.sum(axis=1, keepdims=True)))
+    return best
+
+
+def _seen_positions(seen: pd.Series, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row of each query and position in the sorted ``keys`` of each item that it has seen."""
+    lists = [() if s is None else s for s in seen]
+    rows = np.repeat(np.arange(len(lists)), [len(s) for s in lists])
+    items = np.concatenate([np.asarray(s, dtype=np.int64) for s in lists])
+    at = np.minimum(np.searchsorted(keys, items), len(keys) - 1)
+    known = keys[at] == items
+    return rows[known], at[known]
+
+
+def _block_top_k(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_similarity: float | None,
                  metric: str, exclude_self: bool) -> pd.DataFrame:
-    """Best ``k`` items per query within one block pair (all pairs when k is None)."""
-    empty = pd.DataFrame({"query_id": qdf["query_id"].iloc[:0], "item_key": pd.Series([], dtype="int32"),
-                          "similarity": pd.Series([], dtype="float64")})
-    if len(qdf) == 0 or len(idf) == 0:
-        return empty
+    """Best ``k`` items per query within one pair of blocks, leaving out those it has seen."""
     idf = idf.sort_values("item_key", kind="stable")
-    q = _matrix(qdf["qvec"])
     y_all = _matrix(idf["features"])
-    keys_all = idf["item_key"].to_numpy(dtype=np.int64)
-    qkeys = qdf["query_key"].to_numpy(dtype=np.float64)  # NaN where the query has no key
-    if metric == "cosine":
-        qn = _norms(q)
-        yn_all = _norms(y_all)
-    parts_q, parts_k, parts_s = [], [], []
-    for start in range(0, len(keys_all), _CHUNK):
-        y = y_all[start : start + _CHUNK]
-        keys = keys_all[start : start + _CHUNK]
-        s = _scores(q, y)
-        if metric == "cosine":
-            s = s / (qn[:, None] * yn_all[None, start : start + _CHUNK])
-        valid = np.isfinite(s)
-        if exclude_self:
-            valid &= keys[None, :] != qkeys[:, None]
-        if min_similarity is not None:
-            valid &= s > min_similarity
-        if k is not None and s.shape[1] > k:
-            masked = np.where(valid, s, -np.inf)
-            kth = -np.partition(-masked, k - 1, axis=1)[:, k - 1]
-            valid &= masked >= kth[:, None]
-        qi, ci = np.nonzero(valid)
-        parts_q.append(qi)
-        parts_k.append(keys[ci])
-        parts_s.append(s[qi, ci])
-    qi = np.concatenate(parts_q)
-    out = pd.DataFrame({"qi": qi, "item_key": np.concatenate(parts_k).astype(np.int32),
-                        "similarity": np.concatenate(parts_s)})
-    if k is not None:
-        out = out.sort_values(["qi", "similarity", "item_key"], ascending=[True, False, True], kind="stable")
-        out = out.groupby("qi", sort=False).head(k)
-    out.insert(0, "query_id", qdf["query_id"].to_numpy()[out["qi"].to_numpy()])
-    return out.drop(columns="qi").reset_index(drop=True)
+    keys = idf["item_key"].to_numpy(dtype=np.int64)
+    yn = _norms(y_all) if metric == "cosine" else None
+    parts = []
+    for first in range(0, len(qdf), _QUERY_CHUNK):
+        some = qdf.iloc[first : first + _QUERY_CHUNK]
+        q = _matrix(some["qvec"])
+        qkeys = some["query_key"].to_numpy(dtype=np.float64)  # NaN where the query has no key
+        seen_row, seen_at = _seen_positions(some["seen"], keys)
+        found = []
+        for start in range(0, len(keys), _CHUNK):
+            end = min(start + _CHUNK, len(keys))
+            s = _scores(q, y_all[start:end])
+            if metric == "cosine":
+                s /= _norms(q)[:, None] * yn[None, start:end]
+            valid = np.isfinite(s)
+            if exclude_self:
+                valid &= keys[None, start:end] != qkeys[:, None]
+            if min_similarity is not None:
+                valid &= s > min_similarity
+            here = (seen_at >= start) & (seen_at < end)
+            valid[seen_row[here], seen_at[here] - start] = False
+            s[~valid] = -np.inf
+            qi, ci = np.nonzero(_best_columns(s, k))
+            found.append((qi, keys[start + ci], s[qi, ci]))
+        qi, item, score = (np.concatenate(column) for column in zip(*found))
+        order = np.lexsort((item, -score, qi))
+        qi, item, score = qi[order], item[order], score[order]
+        top = np.arange(len(qi)) - np.searchsorted(qi, qi) < k
+        parts.append(pd.DataFrame({"query_id": some["query_id"].to_numpy()[qi[top]],
+                                   "item_key": item[top].astype(np.int32), "similarity": score[top]}))
+    return pd.concat(parts, ignore_index=True)
 
 
 def _block_top_k_pruned(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_similarity: float,
@@ -113,10 +134,6 @@ def _block_top_k_pruned(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_simila
     result equals the full scan; a positive slack skips more items and may
     miss a neighbour whose score is within that margin of the k-th.
     """
-    empty = pd.DataFrame({"query_id": qdf["query_id"].iloc[:0], "item_key": pd.Series([], dtype="int32"),
-                          "similarity": pd.Series([], dtype="float64")})
-    if len(qdf) == 0 or len(idf) == 0:
-        return empty
     q = _matrix(qdf["qvec"])
     y = _matrix(idf["features"])
     keys = idf["item_key"].to_numpy(dtype=np.int64)
@@ -156,21 +173,21 @@ def _block_top_k_pruned(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_simila
 
 def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
                 min_similarity: float | None = 0.0, metric: str = "dot", exclude_self: bool = True,
-                query_block_rows: int = QUERY_BLOCK_ROWS, item_block_rows: int = ITEM_BLOCK_ROWS,
-                prune_slack: float | None = None) -> DataFrame:
+                query_block_rows: int = BLOCK_ROWS, item_block_rows: int = BLOCK_ROWS,
+                prune_slack: float | None = None, seen: DataFrame | None = None) -> DataFrame:
     """Score queries against items; keep the best ``k`` per query (all when k is None).
 
     ``queries``: ``query_id, query_key, qvec``; ``items``: ``item_key, features``.
     Returns ``query_id, item_key, similarity`` with ``rank`` added when k is set.
     Pairs with the query's own key are skipped; with ``min_similarity`` only
-    scores strictly above it are kept. With ``prune_slack`` (inner product,
-    ``k`` and a threshold set) each block is scanned longest items first and
-    stops early; see ``_block_top_k_pruned``.
+    scores strictly above it are kept. ``seen`` lists ``query_id, item_key`` pairs
+    to leave out, so the next best items take their ranks. With ``prune_slack``
+    (inner product, ``k`` and a threshold set, nothing seen) each block is
+    scanned longest items first and stops early; see ``_block_top_k_pruned``.
     """
-    # Query vectors are few (one per answerable query); keeping them while
-    # they are counted and scored avoids resolving the queries twice. A lost
-    # executor just recomputes its cached part from lineage.
-    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    # Written to the checkpoint folder, as they are counted and then scored.
+    checkpoint_root(queries.sparkSession)
+    queries = queries.select("query_id", F.col("query_key").cast("bigint").alias("query_key"), "qvec").checkpoint()
     n_queries = queries.count()
     n_items = items.count()
     qblocks = max(1, math.ceil(n_queries / query_block_rows))
@@ -180,33 +197,64 @@ def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
     parallelism = queries.sparkSession.sparkContext.defaultParallelism
     if qblocks * iblocks < parallelism:
         iblocks = max(iblocks, min(math.ceil(parallelism / qblocks), math.ceil(n_items / 4096)))
-    qid_type = queries.schema["query_id"].dataType
-    out_schema = T.StructType([
-        T.StructField("query_id", qid_type),
-        T.StructField("item_key", T.IntegerType()),
-        T.StructField("similarity", T.DoubleType()),
-    ])
-    q = queries.select(
-        "query_id", F.col("query_key").cast("int").alias("query_key"), "qvec",
-        F.pmod(F.xxhash64("query_id"), F.lit(qblocks)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(iblocks - 1))).alias("ib"),
-    )
-    i = items.select(
-        "item_key", "features",
-        F.pmod(F.xxhash64("item_key"), F.lit(iblocks)).alias("ib"),
-        F.explode(F.sequence(F.lit(0), F.lit(qblocks - 1))).alias("qb"),
-    )
 
-    pruned = prune_slack is not None and k is not None and min_similarity is not None and metric == "dot"
+    # Both sides need block numbers of the same type, since int and bigint hash differently.
+    def block(key: str, blocks: int) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    def every_block(blocks: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    items = items.select(F.col("item_key").cast("bigint").alias("item_key"), "features")
+    q = queries.select("*", block("query_id", qblocks).alias("qb"), every_block(iblocks).alias("ib"))
+    i = items.select("*", block("item_key", iblocks).alias("ib"), every_block(qblocks).alias("qb"))
+    # The blocks are small to send and slow to score, so they are dealt by number and not merged by size.
+    dealt = 2 * qblocks * iblocks if qblocks * iblocks > 1 else 1
+    if k is None:
+        similarity = dot("qvec", "features")
+        if metric == "cosine":
+            similarity = similarity / (norm("qvec") * norm("features"))
+        scored = q.repartition(dealt, "qb", "ib").join(i.repartition(dealt, "qb", "ib"), ["qb", "ib"]).select(
+            "query_id", "query_key", F.col("item_key").cast("int").alias("item_key"), similarity.alias("similarity"))
+        kept = F.abs("similarity") < float("inf")
+        if exclude_self:
+            kept &= F.coalesce(F.col("query_key") != F.col("item_key"), F.lit(True))
+        if min_similarity is not None:
+            kept &= F.col("similarity") > min_similarity
+        if seen is not None:
+            scored = scored.join(seen.select("query_id", F.col("item_key").cast("int").alias("item_key")),
+                                 ["query_id", "item_key"], "left_anti")
+        return scored.where(kept).select("query_id", "item_key", "similarity")
+
+    if seen is None:
+        q = q.withColumn("seen", F.lit(None).cast("array<bigint>"))
+    else:
+        in_block = (
+            seen.select("query_id", F.col("item_key").cast("bigint").alias("item_key"))
+            .groupBy("query_id", block("item_key", iblocks).alias("ib")).agg(F.collect_set("item_key").alias("seen"))
+        )
+        q = q.join(in_block, ["query_id", "ib"], "left")
+    pruned = prune_slack is not None and min_similarity is not None and metric == "dot" and seen is None
 
     def per_block(qdf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
+        if len(qdf) == 0 or len(idf) == 0:
+            return pd.DataFrame({"query_id": qdf["query_id"].iloc[:0], "item_key": pd.Series([], dtype="int32"),
+                                 "similarity": pd.Series([], dtype="float64")})
         if pruned:
-            return _block_top_k_pruned(qdf, idf, k, min_similarity, exclude_self, prune_slack)
+            return pd.concat([
+                _block_top_k_pruned(qdf.iloc[at : at + _QUERY_CHUNK], idf, k, min_similarity, exclude_self, prune_slack)
+                for at in range(0, len(qdf), _QUERY_CHUNK)])
         return _block_top_k(qdf, idf, k, min_similarity, metric, exclude_self)
 
-    scored = q.groupBy("qb", "ib").cogroup(i.groupBy("qb", "ib")).applyInPandas(per_block, out_schema)
-    if k is None:
-        return scored
+    out_schema = T.StructType([
+        T.StructField("query_id", queries.schema["query_id"].dataType),
+        T.StructField("item_key", T.IntegerType()),
+        T.StructField("similarity", T.DoubleType()),
+    ])
+    scored = (
+        q.repartition(dealt, "qb", "ib").groupBy("qb", "ib")
+        .cogroup(i.repartition(dealt, "qb", "ib").groupBy("qb", "ib")).applyInPandas(per_block, out_schema)
+    )
     return rank_within(scored, "query_id", "item_key", k)
 
 

@@ -75,6 +75,40 @@ def test_blocked_scan_equals_brute_force(spark, metric, slack):
         assert np.allclose([s for _, s in got[q]], [s for _, s in want[q]], rtol=1e-12)
 
 
+@pytest.mark.parametrize("k", [5, None])
+def test_blocks_meet_in_any_number_of_partitions(spark, k):
+    """Adaptive execution must not be needed to bring the two sides of a block together."""
+    rng = np.random.default_rng(8)
+    items = [(i, [float(x) for x in v]) for i, v in enumerate(np.round(rng.normal(size=(200, 3)), 1))]
+    qdf = spark.createDataFrame([(i, i, v) for i, v in items[:50]], "query_id int, query_key int, qvec array<float>")
+    idf = spark.createDataFrame(items, "item_key int, features array<float>")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        found = score_items(qdf, idf, k=k, min_similarity=None, query_block_rows=10, item_block_rows=30).count()
+    finally:
+        spark.conf.unset(key)
+    assert found == 50 * (k or 199)
+
+
+def test_seen_items_give_way_to_the_next_best(spark):
+    rng = np.random.default_rng(9)
+    items = [(i, [float(x) for x in v]) for i, v in enumerate(np.round(rng.normal(size=(120, 3)), 1))]
+    users = [(u, [float(x) for x in v]) for u, v in enumerate(np.round(rng.normal(size=(30, 3)), 1))] + [(99, [0.0] * 3)]
+    seen = {(u, int(i)) for u, _ in users for i in rng.choice(120, size=rng.integers(0, 119), replace=False)}
+    seen |= {(0, i) for i in range(117)} | {(5, 10_000)}
+    got = ranked(score_items(
+        spark.createDataFrame([(u, None, v) for u, v in users], "query_id int, query_key int, qvec array<double>"),
+        spark.createDataFrame(items, "item_key bigint, features array<float>"), k=10, min_similarity=None,
+        query_block_rows=7, item_block_rows=40, seen=spark.createDataFrame(list(seen) * 2, "query_id int, item_key int")))
+    for u, x in users:
+        scores = [(i, float(np.dot(x, np.asarray(y, np.float32).astype(float)))) for i, y in items if (u, i) not in seen]
+        want = sorted(scores, key=lambda t: (-round(t[1], 9), t[0]))[:10]
+        assert [round(s, 9) for _, s in got[u]] == [round(s, 9) for _, s in want]
+        assert not {(u, i) for i, _ in got[u]} & seen and len(got[u]) == min(10, len(scores))
+    assert [i for i, _ in got[99]] == sorted(i for i in range(120) if (99, i) not in seen)[:10]  # all tied at zero
+
+
 def test_all_pairs_mode_keeps_zero_and_negative(spark, factors):
     got = score_items(queries_for(spark, [1]), factors, k=None, min_similarity=None).collect()
     assert len(got) == 6
