@@ -8,20 +8,21 @@ blocked similarity scan.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from itemkin.functions.vectors import dot
 from itemkin.operators import model as als
+from itemkin.operators.recommend import solve_vectors
 from itemkin.operators.similarity import DEFAULT_K, max_product_decoder, similar_items
 from itemkin.plans.feed_jobs import feed_dictionary, feed_ratings
 from itemkin.plans.lookup_jobs import query_lines, valid_dictionary, valid_ratings
 from itemkin.plans.tables import load
 from itemkin.session import checkpoint_root, scratch_path
 from itemkin.sources import files
-from itemkin.sources.sinks import publish_version, write_table
+from itemkin.sources.sinks import committed_units, publish_version, unit_path, write_table, write_unit
 
 
 def fit_rating_lines(spark: SparkSession, tables_dir: str, **params):
@@ -79,61 +80,66 @@ def als_holdout_error(spark: SparkSession, tables_dir: str, holdout_percent: int
     )
 
 
-def fit_until_converged(ratings: DataFrame, tolerance: float = 1e-4, max_iterations: int = 20,
-                        state_path: str | None = None, **params):
-    """Fit with 1, 2, ... iterations until training RMSE changes by less than ``tolerance``.
+def fit_until_converged(ratings: DataFrame, state_path: str, tolerance: float = 1e-4, max_iterations: int = 20,
+                        reg: float = als.DEFAULT_REG, **params) -> dict:
+    """Train until an iteration changes the training error by less than ``tolerance``.
 
-    With a fixed seed, a fit with n iterations continues exactly the fit with
-    n - 1, so the sequence of fits is the training trajectory. Each step's
-    RMSE is appended to ``state_path`` (when given) so a restarted run resumes
-    after the last finished iteration instead of starting over.
-    Returns ``(model, iterations, rmse)``.
+    Spark ML makes the first iteration. Each later one solves the users' vectors from
+    the items' and then the items' from the users', and writes both to ``state_path`` with the error
+    reached. A run that was stopped goes on after its last finished iteration, and a
+    finished one returns its tables again. The number of iterations is thus also the number of
+    passes over the ratings.
+    Returns ``item_factors``, ``user_factors``, ``iterations`` and ``rmse``.
     """
     spark = ratings.sparkSession
-    ratings = ratings.persist()
-    history: list[tuple[int, float]] = []
-    if state_path:
-        try:
-            rows = spark.read.parquet(state_path).orderBy("iteration").collect()
-            history = [(r["iteration"], r["rmse"]) for r in rows]
-        except AnalysisException:  # no progress recorded yet
-            history = []
-    start = history[-1][0] + 1 if history else 1
-    model = None
-    for it in range(start, max_iterations + 1):
-        model = als.train_als(ratings, iterations=it, check_empty=(it == 1), **params)
-        rmse = als.training_rmse(model, ratings)
-        history.append((it, rmse))
-        if state_path:
-            spark.createDataFrame([(it, rmse)], "iteration int, rmse double").write.mode("append").parquet(
-                state_path
-            )
-        if len(history) >= 2 and abs(history[-1][1] - history[-2][1]) < tolerance:
-            break
-    if model is None:
-        model = als.train_als(ratings, iterations=history[-1][0], **params)
-    return model, history[-1][0], history[-1][1]
+    checkpoint_root(spark)
+    ratings = ratings.select("item_key", "user_key", "score").checkpoint()
+
+    def stored(table: str, iteration: int) -> DataFrame:
+        return spark.read.parquet(unit_path(state_path, table, iteration, committed_units(spark, state_path)[iteration]))
+
+    def save(iteration: int, items: DataFrame, users: DataFrame) -> None:
+        items, users = (side.withColumn("features", F.col("features").cast("array<float>")).checkpoint()
+                        for side in (items, users))
+        scored = ratings.join(items, "item_key").join(
+            users.withColumnRenamed("features", "user_features"), "user_key")
+        error = F.sqrt(F.avg((dot("features", "user_features") - F.col("score")) ** 2)).alias("rmse")
+        write_unit({"items": items, "users": users, "errors": scored.agg(error)}, state_path, iteration)
+
+    done = len(committed_units(spark, state_path))
+    if done == 0:
+        model = als.train_als(ratings, iterations=1, reg=reg, stored=True, **params)
+        save(1, als.item_factors(model), als.user_factors(model))
+        done = 1
+    errors = [stored("errors", i).first()["rmse"] for i in range(1, done + 1)]
+    while done < max_iterations and (done == 1 or abs(errors[-1] - errors[-2]) >= tolerance):
+        users = solve_vectors(ratings, stored("items", done), reg, skip_zero=False).checkpoint()
+        items = solve_vectors(ratings, users, reg, solve="item_key", given="user_key", skip_zero=False)
+        done += 1
+        save(done, items, users)
+        errors.append(stored("errors", done).first()["rmse"])
+    return {"item_factors": stored("items", done), "user_factors": stored("users", done), "iterations": done,
+            "rmse": errors[-1]}
 
 
 def train_als_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item vectors trained until the training error stops improving (at most 20 iterations)."""
-    ratings = valid_ratings(spark, tables_dir).select("item_key", "user_key", "score")
-    model, _, _ = fit_until_converged(ratings, state_path=scratch_path(spark, "als-progress"))
-    return als.item_factors(model)
+    return fit_until_converged(valid_ratings(spark, tables_dir), scratch_path(spark, "als-progress"))["item_factors"]
 
 
 def run_train_als_converged(spark: SparkSession, rating_lines_path: str, output_dir: str,
                             fmt: str = "parquet") -> dict:
-    """Write item and user vector tables; report iterations and final training error."""
+    """Publish item and user vector tables; report iterations and final training error.
+
+    Started again after a failure it goes on where it stopped; after a success it publishes the same tables.
+    """
     from itemkin.sources.lines import read_lines
 
-    ratings = files.parse_rating_lines(read_lines(spark, rating_lines_path, fmt)).select(
-        "item_key", "user_key", "score"
-    )
-    model, iterations, rmse = fit_until_converged(ratings, state_path=f"{output_dir}/_progress")
-    write_table(als.item_factors(model), f"{output_dir}/item_factors")
-    write_table(als.user_factors(model), f"{output_dir}/user_factors")
-    return {"iterations": iterations, "rmse": rmse}
+    fitted = fit_until_converged(files.parse_rating_lines(read_lines(spark, rating_lines_path, fmt)),
+                                 f"{output_dir}/_progress")
+    for table in ("item_factors", "user_factors"):
+        publish_version(fitted.pop(table), f"{output_dir}/{table}")
+    return fitted
 
 
 PARAMETER_GRID = {"rank": [3, 10], "maxIter": [1, 10], "regParam": [0.01, 0.1]}
@@ -221,7 +227,7 @@ def run_train_item_factors(spark: SparkSession, rating_lines_path: str, output_p
 
     obs = Observation("rating_lines")
     ratings = checkpointed_ratings(read_lines(spark, rating_lines_path, fmt), obs)
-    model = als.train_als(ratings, **params)
+    model = als.train_als(ratings, stored=True, **params)
     write_table(als.item_factors(model), output_path)
     return dict(obs.get)
 
@@ -239,7 +245,7 @@ def run_ratings_to_similar_items(spark: SparkSession, rating_lines_path: str, di
 
     obs = Observation("rating_lines")
     ratings = checkpointed_ratings(read_lines(spark, rating_lines_path, fmt), obs)
-    model = als.train_als(ratings, rank=rank, iterations=iterations, reg=reg, seed=seed)
+    model = als.train_als(ratings, rank=rank, iterations=iterations, reg=reg, seed=seed, stored=True)
     valid = files.read_dictionary(spark, dictionary_path, fmt)
     neighbours = similar_items(files.read_queries(spark, query_path, fmt), files.winning_dictionary_lines(valid),
                                files.decode_table(valid), als.item_factors(model), k=k)
