@@ -8,7 +8,7 @@ extra shuffle of a full deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 REVIEWS_SCHEMA = (
     "review_id bigint, product_id string, title string, price string, user_id string, "
@@ -19,6 +19,10 @@ REVIEWS_SCHEMA = (
 REVIEW_COLUMNS = [c.split()[0] for c in REVIEWS_SCHEMA.split(", ")]
 
 
+def review_schema() -> T.StructType:
+    return T.StructType.fromDDL(REVIEWS_SCHEMA)
+
+
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Read the feed with a fixed schema."""
     return spark.read.schema(REVIEWS_SCHEMA).parquet(path)

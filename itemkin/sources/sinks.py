@@ -48,6 +48,12 @@ def create_marker(spark: SparkSession, folder: str, name: str) -> None:
         raise OSError(f"could not create marker {folder}/{name}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, and those above it, if it doesn't exist."""
+    fs, hpath, _ = _jvm_fs(spark, folder)
+    fs.mkdirs(hpath)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath, _ = _jvm_fs(spark, folder)
     if not fs.exists(hpath):

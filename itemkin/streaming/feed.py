@@ -36,9 +36,9 @@ from itemkin.plans.reports import utc_day, utc_hour
 from itemkin.session import checkpoint_root
 from itemkin.sources import files
 from itemkin.sources.dump import records_from_lines
-from itemkin.sources.feed import REVIEWS_SCHEMA
+from itemkin.sources.feed import REVIEWS_SCHEMA, review_schema
 from itemkin.sources.lines import LINES_SCHEMA
-from itemkin.sources.sinks import committed_units, read_shared, read_units, write_unit
+from itemkin.sources.sinks import committed_units, list_names, make_folder, read_shared, read_units, write_unit
 
 WEEK_SECONDS = 7 * 86400
 
@@ -326,6 +326,89 @@ def closed_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return daily_counts_table(spark, root).where(F.unix_seconds(horizon) > closes)
 
 
+# Daily counts, each day once -------------------------------------------------------
+
+CLOSED_SCHEMA = "day date, closes_at timestamp, n_reviews bigint, n_products bigint, flushed boolean"
+#: From the beginning of a posting day until it closes, a week after its end.
+OPEN_SECONDS = 86400 + WEEK_SECONDS
+#: Tasks that one day's products are dealt to.
+DAY_SHARDS = 16
+#: Arrival time of the row that ends the feed. A watermark beyond half of it can't come from a review.
+END_OF_FEED_SECONDS = 200_000_000_000
+
+
+def _count_until_closed(key, batches, state):
+    """Count one shard of a posting day, and emit it when the watermark says that the day has closed.
+
+    The watermark trails the newest arrival by as long as a day is open, so it passes
+    the beginning of a day when an arrival passes the day's closing time.
+    """
+    begins_ms = int(key[0]) * 86_400_000
+    watermark_ms = state.getCurrentWatermarkMs()
+    n_reviews, products = state.get if state.exists else (0, [])
+    if not state.hasTimedOut:
+        if not state.exists and watermark_ms > begins_ms:
+            return  # the day was emitted before these rows came
+        rows = pd.concat(list(batches), ignore_index=True)
+        n_reviews += len(rows)
+        products = sorted({*products, *rows["product_id"].dropna()})
+        if watermark_ms <= begins_ms:
+            state.update((n_reviews, products))
+            state.setTimeoutTimestamp(max(begins_ms, watermark_ms + 1))
+            return
+    state.remove()
+    yield pd.DataFrame({"day_no": [key[0]], "n_reviews": [n_reviews], "n_products": [len(products)],
+                        "flushed": [watermark_ms > END_OF_FEED_SECONDS * 500]})
+
+
+def closed_days_stream(spark: SparkSession, source_dir: str, root: str, ended: bool = False,
+                       once: bool = True) -> DataFrame:
+    """Each posting day's on-time reviews and products, emitted once, when the day has closed.
+
+    Reviews arrive in order, give or take ``OPEN_SECONDS``. A day closes when something arrives
+    more than a week after its end; a review that arrives later never counts. Until then its
+    counts are keyed state with a timer, and they are dropped when the day is emitted, as are the ids by which
+    copies are recognised. A day's products are dealt to several keys, whose timers
+    run out in the same micro-batch, and the sink adds them up to one row.
+
+    ``ended`` says that the feed is complete: after the remaining files are read, a last row
+    moves the watermark past every timer, which emits the days that are still open, marked
+    ``flushed``. Anything that arrives after that is late.
+    """
+    marks = f"{root}/ended"
+    make_folder(spark, marks)
+    arrived = F.timestamp_millis(F.ceil(F.unix_micros("ingested_at") / 1000))  # watermarks have whole milliseconds
+    day_no = F.floor(F.unix_seconds("review_time") / 86400).cast("int")
+    reviews = (
+        review_stream(spark, source_dir).unionByName(review_stream(spark, marks))
+        .select("review_id", "product_id", day_no.alias("day_no"), arrived.alias("arrived"),
+                (_micros_after_day_end() <= WEEK_SECONDS * 1_000_000).alias("on_time"))
+        .withWatermark("arrived", f"{OPEN_SECONDS} seconds")
+        .dropDuplicatesWithinWatermark(["review_id"])
+        .where("on_time")
+        .select("day_no", F.pmod(F.xxhash64("product_id"), F.lit(DAY_SHARDS)).cast("int").alias("shard"), "product_id",
+                "arrived")
+    )
+    counted = reviews.groupBy("day_no", "shard").applyInPandasWithState(
+        _count_until_closed, "day_no int, n_reviews bigint, n_products bigint, flushed boolean",
+        "n_reviews bigint, products array<string>", "append", GroupStateTimeout.EventTimeTimeout)
+
+    def process(batch: DataFrame, epoch: int):
+        days = batch.groupBy("day_no").agg(F.sum("n_reviews").alias("n_reviews"), F.sum("n_products").alias("n_products"),
+                                           F.max("flushed").alias("flushed"))
+        closes = F.timestamp_seconds(F.col("day_no").cast("bigint") * 86400 + OPEN_SECONDS)
+        return {"closed": days.select(F.date_from_unix_date("day_no").alias("day"), closes.alias("closes_at"),
+                                      "n_reviews", "n_products", "flushed")}
+
+    run_units(counted, root, process, once=once)
+    if ended and once:
+        if not list_names(spark, marks):
+            last = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in review_schema()])
+            last.withColumn("ingested_at", F.timestamp_seconds(F.lit(END_OF_FEED_SECONDS))).write.mode("append").parquet(marks)
+        run_units(counted, root, process)
+    return read_units(spark, root, "closed", CLOSED_SCHEMA)
+
+
 def late_reviews_table(spark: SparkSession, root: str) -> DataFrame:
     return read_units(spark, root, "late", LATE_SCHEMA)
 

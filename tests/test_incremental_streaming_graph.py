@@ -190,3 +190,33 @@ def test_retrain_publishes_a_readable_version(spark, data_root, scratch):
     assert published.count() == spark.read.parquet(folder).count()
     rows = published.collect()
     assert all(r["similarity"] > 0 for r in rows)
+
+
+def test_each_day_is_emitted_once_when_it_closes(spark, scratch):
+    day = lambda n: dt.datetime(2010, 1, 1, tzinfo=UTC) + dt.timedelta(days=n)
+    micro = dt.timedelta(microseconds=1)
+
+    def row(rid, product, posted, arrived):  # made-up reviews
+        return (rid, product, "t", "1", "U1", "n", "0/0", "5.0", posted, "s", "b", arrived)
+
+    rows = [
+        row(1, "P1", day(0), day(0)), row(1, "P1", day(0), day(0)), row(2, "P2", day(0.9), day(1)), row(3, None, day(1), day(2)),
+        # Day 0 closes at the beginning of day 8: the first of these still counts, the second is too late and closes it.
+        row(4, "P1", day(0), day(8)), row(1, "P1", day(0), day(0)), row(5, "P9", day(0), day(8) + micro),
+        row(6, "P3", day(8), day(8.5)), row(3, None, day(1), day(2)), row(7, "P4", day(1), day(9)),
+        row(8, "P5", day(9), day(9.5)), row(9, "P5", day(9), day(17)),
+    ]
+    os.makedirs(os.path.join(scratch, "landed"))
+    source, root = os.path.join(scratch, "landed"), os.path.join(scratch, "closed")
+    found = lambda table: sorted((r["day"].day - 1, r["n_reviews"], r["n_products"], r["flushed"]) for r in table.collect())
+    parts = [[0, 1, 2, 3], [4, 5], [6, 7, 8], [9], [10, 11]]
+    emitted = [[], [], [(0, 3, 2, False)], [(0, 3, 2, False)], [(0, 3, 2, False), (1, 2, 1, False), (8, 1, 1, False)]]
+    for i, part in enumerate(parts):  # each pass is a restart over the same state
+        staged = os.path.join(scratch, f"part-{i}")
+        os.makedirs(os.path.join(staged, "landed"))
+        land(spark, rows, staged, [part])
+        os.rename(os.path.join(staged, "landed", "000.parquet"), os.path.join(source, f"{i:03d}.parquet"))
+        assert found(streams.closed_days_stream(spark, source, root)) == emitted[i]
+    final = [(0, 3, 2, False), (1, 2, 1, False), (8, 1, 1, False), (9, 2, 1, True)]
+    assert found(streams.closed_days_stream(spark, source, root, ended=True)) == final
+    assert found(streams.closed_days_stream(spark, source, root, ended=True)) == final
