@@ -10,10 +10,9 @@ different things:
 * the dictionary groups by the *original* product id and counts every named
   review, so colliding products stay apart.
 
-Thresholds are applied with an aggregate plus a semi join rather than a
-window, so a product holding a large share of all reviews is counted with
-map-side partial aggregation and its rows can be split by adaptive skew
-handling instead of landing in one task.
+Thresholds are applied with an aggregate plus a join rather than a window, so
+a product holding a large share of all reviews is counted with map-side partial
+aggregation. Its rows are then spread over tasks, see ``dealt_anew``.
 """
 
 from __future__ import annotations
@@ -66,6 +65,17 @@ def rating_triples(reviews: DataFrame, product_col: str = "product_id",
     )
 
 
+def dealt_anew(grouped: DataFrame, key: str) -> DataFrame:
+    """``grouped``, which has one row per ``key``, shuffled once more before it is joined on it.
+
+    Spark splits a key that holds much of the other side only if both sides of
+    the join come straight from a shuffle. An aggregate is already partitioned by its
+    key, so Spark joins it in place and the hot key stays in one task. The rows sent
+    again are only the groups.
+    """
+    return grouped.repartition(F.xxhash64(key))
+
+
 def filter_min_support(triples: DataFrame, min_reviews: int = 2, key: str = "item_key") -> DataFrame:
     """Keep every row of each key that has at least ``min_reviews`` rows.
 
@@ -75,7 +85,7 @@ def filter_min_support(triples: DataFrame, min_reviews: int = 2, key: str = "ite
     exchange and the input is read and parsed only once.
     """
     supported = triples.groupBy(key).count().where(F.col("count") >= min_reviews).select(key)
-    return triples.join(supported, key, "inner").select(*triples.columns)
+    return triples.join(dealt_anew(supported, key), key, "inner").select(*triples.columns)
 
 
 def prepare_ratings(reviews: DataFrame, min_reviews: int = 2, product_col: str = "product_id",

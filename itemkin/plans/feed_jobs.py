@@ -14,6 +14,7 @@ from itemkin.functions.keys import string_key
 from itemkin.functions.parsing import is_anonymous
 from itemkin.operators.ratings import (
     build_dictionary,
+    dealt_anew,
     prepare_ratings,
     rating_drop_metrics,
     rating_triples,
@@ -123,7 +124,7 @@ def min_support_sweep(spark: SparkSession, tables_dir: str, max_threshold: int =
     """
     triples = rating_triples(load(spark, tables_dir, "reviews"), score_col="score")
     per_item = triples.groupBy("item_key").agg(F.count(F.lit(1)).alias("c"))
-    per_user = triples.join(per_item, "item_key").groupBy("user_key").agg(F.max("c").alias("m"))
+    per_user = triples.join(dealt_anew(per_item, "item_key"), "item_key").groupBy("user_key").agg(F.max("c").alias("m"))
     upto = F.sequence(F.lit(1), F.least(F.col("c"), F.lit(max_threshold)))
     items = per_item.select("c", F.explode(upto).alias("min_reviews")).groupBy("min_reviews").agg(
         F.count(F.lit(1)).alias("n_items"), F.sum("c").alias("n_ratings")
