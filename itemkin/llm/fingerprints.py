@@ -2,7 +2,9 @@
 
 A text is cut into sections at blank lines, a section into paragraphs at line
 ends, and a paragraph into sentences after a full stop, question or exclamation
-mark that white space follows. A sentence's digest is a hash of its characters; the
+mark that white space follows, or after a full-width one. A long sentence, or a text without such marks, is
+cut further after every word whose hash is divisible by four, and between equal words. That depends only
+on the words there, so an edit elsewhere moves no cut. A sentence's digest is a hash of its characters; the
 digest of a paragraph, a section and the document is a hash of the digests
 below it and of their number. Equal roots mean equal texts. Where two roots differ, comparing
 sections and then the paragraphs of those that differ locates the edit.
@@ -24,7 +26,13 @@ from itemkin.llm.tables import counted
 
 SECTION_BREAK = r"(?<=\n)(?=[ \t\r]*\n)"
 PARAGRAPH_BREAK = r"(?<=\n)(?=[\s\S])"
-SENTENCE_BREAK = r"(?<=[.!?]\s)(?=[\s\S])"
+SENTENCE_BREAK = r"(?<=[.!?]\s|[。！？｡])(?=[\s\S])"
+WORD_BREAK = r"(?<=\s)(?=\S)"
+REPEATED_WORD = r"(?<!\S)(\S+\s)(?=\1)"
+#: Characters from which on a sentence is cut further.
+LONG_SENTENCE = 160
+#: Marks a cut. If a text has the character itself, it's cut there too.
+CUT = "\x1f"
 
 
 def _digest(of: Column, width: int = 16) -> Column:
@@ -36,7 +44,12 @@ def _tree(text: Column) -> Column:
 
     The breaks have no width, so every character belongs to one sentence.
     """
-    paragraph = lambda p: F.array_join(F.transform(F.split(p, SENTENCE_BREAK), lambda s: _digest(s, 8)), ".")
+    cut = lambda w: F.when(F.xxhash64(w) % 4 == 0, F.concat(w, F.lit(CUT))).otherwise(w)
+    parts = lambda s: F.when(F.length(s) < LONG_SENTENCE, F.array(s)).otherwise(
+        F.split(F.regexp_replace(F.array_join(F.transform(F.split(s, WORD_BREAK), cut), ""), REPEATED_WORD, f"$1{CUT}"),
+                f"(?<={CUT})(?=[\\s\\S])"))
+    paragraph = lambda p: F.array_join(F.transform(
+        F.flatten(F.transform(F.split(p, SENTENCE_BREAK), parts)), lambda s: _digest(s, 8)), ".")
     section = lambda s: F.transform(F.split(s, PARAGRAPH_BREAK), paragraph)
     return F.transform(F.split(text, SECTION_BREAK), section)
 

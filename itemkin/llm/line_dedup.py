@@ -10,9 +10,11 @@ texts lead a copy to its original even if other documents have all its lines in
 another order.
 
 Of each pair, all lines that both documents have are aligned by patience diff,
-whichever document had them first: lines that both have once anchor the alignment, which is the longest series of them in the same
-order in both. To make every line unique, the second occurrence of a line in a
-document only matches the second one in the other, and so on.
+whichever document had them first. Equal lines at the beginning and end align. Of
+the rest, lines that both have exactly once are the anchors: the longest series
+of them in the same order in both. The stretches between anchors are aligned in the same
+way, where lines that were repeated before may now be the only ones. A stretch without such lines
+matches the first occurrence of a line with the first in the other, the second with the second, and so on.
 
 Aligned lines that follow each other in the later document form a block. Blocks
 of at least ``min_words`` words (5) are deleted there; single short lines such as
@@ -26,7 +28,7 @@ count as later than all others. Rows that share an id don't lose lines to each o
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -64,18 +66,46 @@ def aligned(pairs: list[tuple[int, int]]) -> list[int]:
     return series[::-1]
 
 
+def patience(own: list, other: list) -> list[int]:
+    """Positions in ``own`` of the lines that patience diff aligns with ``other``, in order."""
+    found = []
+    waiting = [(0, len(own), 0, len(other))]
+    while waiting:
+        a, b, c, d = waiting.pop()
+        while a < b and c < d and own[a] == other[c]:
+            found.append(a)
+            a, c = a + 1, c + 1
+        while a < b and c < d and own[b - 1] == other[d - 1]:
+            b, d = b - 1, d - 1
+            found.append(b)
+        if a == b or c == d:
+            continue
+        here, there = Counter(own[a:b]), Counter(other[c:d])
+        where = {line: at for at, line in enumerate(other[c:d], c)}
+        unique = [(at, where[line]) for at, line in enumerate(own[a:b], a) if here[line] == there[line] == 1]
+        if not unique:
+            places = defaultdict(list)
+            for at in range(d - 1, c - 1, -1):
+                places[other[at]].append(at)
+            found += aligned([(at, places[own[at]].pop()) for at in range(a, b) if places.get(own[at])])
+            continue
+        partner = dict(unique)
+        anchors = [(at, partner[at]) for at in aligned(unique)]
+        found += [at for at, _ in anchors]
+        waiting += [(x + 1, y, z + 1, w) for (x, z), (y, w) in pairwise([(a - 1, c - 1), *anchors, (b, d)])]
+    return sorted(found)
+
+
 def _aligned_lines(lines: Column, others: Column) -> Column:
     """Positions in the first document of the lines that align, from two columns of arrays of ``at, line``."""
 
     @F.arrow_udf("array<int>")
     def align(lines: pa.Array, others: pa.Array) -> pa.Array:
-        (at, line, ends), (other_at, other_line, other_ends) = (
+        (at, line, ends), (_, other, other_ends) = (
             (*(rows.flatten().field(i).to_pylist() for i in (0, 1)), np.cumsum([0, *(len(r) for r in rows)]).tolist())
             for rows in (lines, others))
-        series = []
-        for (a, b), (c, d) in zip(pairwise(ends), pairwise(other_ends)):
-            where = dict(zip(other_line[c:d], other_at[c:d]))
-            series.append(aligned([(own, where[x]) for own, x in zip(at[a:b], line[a:b]) if x in where]))
+        series = [[at[a + i] for i in patience(line[a:b], other[c:d])]
+                  for (a, b), (c, d) in zip(pairwise(ends), pairwise(other_ends))]
         return pa.array(series, pa.list_(pa.int32()))
 
     return align(lines, others)
@@ -112,16 +142,14 @@ def shared_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for key, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                seen: Counter[bytes] = Counter()
                 digests = []
                 doc_id = LAST if doc_id is None else doc_id
                 for at, _, line in _lines(text.as_py()):
-                    seen[line] += 1
-                    digests.append(xxhash.xxh3_128_digest(line, seed=seen[line]))
+                    digests.append(xxhash.xxh3_128_digest(line))
                     rows.append((key, doc_id, at, digests[-1]))
                 if len(digests) > 1:
                     series = {b"".join(digests), *(a + b for a, b in pairwise(digests))}
-                    rows += [(key, doc_id, None, xxhash.xxh3_128_digest(s)) for s in series]
+                    rows += [(key, doc_id, None, xxhash.xxh3_128_digest(s, seed=1)) for s in series]
             if rows:
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
@@ -134,7 +162,7 @@ def shared_lines(docs: DataFrame) -> DataFrame:
     # Rows without a position only lead to a document. Within a pair, half a hash tells lines apart.
     checkpoint_root(docs.sparkSession)
     shared = lines.join(first.drop("last"), ["a", "b"]).groupBy("key", "doc_id").agg(
-        F.collect_set(F.when(F.col("at").isNotNull(), F.struct("at", F.col("a").alias("line")))).alias("lines"),
+        F.sort_array(F.collect_set(F.when(F.col("at").isNotNull(), F.struct("at", F.col("a").alias("line"))))).alias("lines"),
         F.collect_set(F.when(F.col("holder") < F.col("doc_id"), F.col("holder"))).alias("holders")).checkpoint()
     pairs = shared.select("key", "lines", F.explode("holders").alias("holder")).join(
         shared.select(F.col("doc_id").alias("holder"), F.col("lines").alias("others")), "holder")

@@ -6,9 +6,9 @@ links, by the same two figures of the blocks before and after it, and by two
 facts about the elements around it: whether one is an article, and whether one
 is named as a menu, header, footer, sidebar, notice, advert, form or comments,
 by its tag, role, class or id. A decision tree, trained on the blocks of the
-small labelled pages below, tells which blocks belong to the article. The two
+labelled pages below, tells which blocks belong to the article. The two
 facts are needed because an advert and a short paragraph can have the same
-number of words and no links.
+number of words and no links; where nothing is named, words and links decide.
 
 Names can mislead, so three limits hold. A form, or an element with a name such
 as "content-with-sidebar", isn't set apart if it holds most of the article (on
@@ -23,6 +23,7 @@ Null and empty pages, and pages without an article, give an empty text.
 
 from __future__ import annotations
 
+import random
 import re
 from html.parser import HTMLParser
 
@@ -53,6 +54,11 @@ READER_NAMES = set("comment comments disqus reply replies respond discussion".sp
 CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words that may stand beside a reader name when an article element is one comment of many.
+COMMENT_PARTS = READER_NAMES | set("item body thread list user reader box".split())
+COMMENT_END = re.compile(r"(?<=<!--)-?>|--!?>")
+#: A character reference with more digits than any character has.
+LONG_REFERENCE = re.compile(r"&#0*[1-9][0-9]{9,}")
 
 
 OUTSIDE = (False, False, False, -1, False)
@@ -75,6 +81,31 @@ class _Blocks(HTMLParser):
         self.where: tuple[bool, bool, int] | None = None
         self.state = OUTSIDE
 
+    # Broken markup is skipped as browsers skip it: an unknown "<![" section ends at the next ">", and a
+    # comment or tag that is never closed goes on to the end of the page. None of it is text.
+
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        found = COMMENT_END.search(self.rawdata, i + 4)
+        return found.end() if found else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._closed(super().parse_html_declaration(i))
+
+    def parse_pi(self, i: int) -> int:
+        return self._closed(super().parse_pi(i))
+
+    def parse_starttag(self, i: int) -> int:
+        return self._closed(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self._closed(super().parse_endtag(i))
+
+    def _closed(self, end: int) -> int:
+        return end if end >= 0 else len(self.rawdata)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
@@ -103,6 +134,9 @@ class _Blocks(HTMLParser):
                 wrapper = len(self.wrappers) - 1
         elif tag == "main":
             apart, wrapper = False, -1
+        elif tag == "article":  # readers' comments are often articles of their own
+            names = [{w.lower() for w in WORD.findall(n)} for n in f"{named.get('id') or ''} {named.get('class') or ''}".split()]
+            apart = apart or any(words & READER_NAMES and words <= COMMENT_PARTS for words in names)
         self.state = (unseen or tag in UNSEEN, article or own_article, apart, wrapper, link or tag == "a")
         self.open.append((tag, *self.state))
 
@@ -151,7 +185,7 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str | None) -> list[tuple[str, list[float]]]:
     """Text and features of each block of a page, in page order."""
     reader = _Blocks()
-    reader.feed(html or "")
+    reader.feed(LONG_REFERENCE.sub("&#1114112", html or ""))
     reader.close()
     reader.end_block()
     sizes = [(float(len(text.split())), linked) for text, linked, *_ in reader.blocks]
@@ -187,11 +221,44 @@ LABELLED_PAGES = [
 ]
 
 
-def block_tree(spark: SparkSession, max_depth: int = 5) -> str:
-    """The decision tree trained on ``LABELLED_PAGES``, as Spark prints it."""
-    rows = [(float(text.startswith("+")), features) for page in LABELLED_PAGES for text, features in page_blocks(page)]
+def composed_pages(count: int = 300, seed: int = 1) -> list[str]:
+    """More labelled pages, put together at random from the blocks that pages consist of.
+
+    An article has paragraphs of any length, some with links, and adverts between them. Around it are rows
+    of links with short captions, and half of the pages don't name or mark them in any way. There, only
+    the length of a caption and the links before and after it tell it from a short paragraph.
+    """
+    pick = random.Random(seed)
+    words = lambda n: " ".join(["word"] * n)
+
+    def paragraph(framed: bool) -> str:
+        n = pick.choice([pick.randint(1, 6), pick.randint(5, 25), pick.randint(20, 90)])
+        linked = pick.choice([0, 0, 0, 0, pick.randint(0, n // 2), n if framed else 0])
+        return f"<p>+{words(n - linked)}{' ' * (linked < n)}<a>{words(linked)}</a></p>"
+
+    def frame(named: bool) -> str:
+        row = lambda: "".join(f"<div><a>{words(pick.randint(1, 9))}</a></div>" for _ in range(pick.randint(1, 3)))
+        if named:  # texts of any length, anywhere among the links
+            mixed = [pick.choice([row(), f"<div>{words(pick.randint(1, 60))}</div>"]) for _ in range(pick.randint(1, 8))]
+            return f"<aside>{''.join(mixed)}</aside>"
+        return row() + "".join(f"<div>{words(pick.randint(1, 4))}</div>{row()}" for _ in range(pick.randint(0, 3)))
+
+    pages = []
+    for _ in range(count):
+        framed, named = pick.random() < 0.5, pick.random() < 0.5
+        headline = pick.choice(["", f"<h1>+{words(pick.randint(3, 9))}</h1>"])
+        advert = lambda: pick.choice(["", "", "", f'<div class="ad">{words(pick.randint(1, 60))}</div>'])
+        text = headline + "".join(paragraph(framed) + advert() for _ in range(pick.choice([1, pick.randint(2, 12)])))
+        pages.append(f"{frame(named)}{'<article>' if framed else '<div>'}{text}{'</article>' if framed else '</div>'}{frame(named)}")
+    return pages
+
+
+def block_tree(spark: SparkSession, max_depth: int = 6) -> str:
+    """The decision tree trained on ``LABELLED_PAGES`` and ``composed_pages``, as Spark prints it."""
+    rows = [(float(text.startswith("+")), features)
+            for page in LABELLED_PAGES + composed_pages() for text, features in page_blocks(page)]
     table = spark.createDataFrame(rows, "label double, features array<double>").coalesce(1)
-    model = DecisionTreeClassifier(maxDepth=max_depth, seed=1).fit(
+    model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, seed=1).fit(
         table.select("label", array_to_vector("features").alias("features")))
     return model.toDebugString
 

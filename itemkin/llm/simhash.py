@@ -195,8 +195,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     return dealt.select("trie", "fp").mapInArrow(join, "fp bigint, hub bigint")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``doc_id, text_hash, fp, component_id`` for each row of ``docs`` (needs ``doc_id`` and ``text``)."""
+def _grouped_rows(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``near_duplicate_groups`` with ``component``, a fingerprint that names the group even if its ids are null or repeated."""
     checkpoint_root(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                        fingerprint("text", shingle_words).alias("fp")).checkpoint()
@@ -206,15 +206,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     named = smallest.join(groups, "fp", "left").select(
         "fp", "doc_id", F.coalesce("component", "fp").alias("component"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(named.drop("doc_id").join(names, "component").drop("component"), "fp").select(
-        "doc_id", "text_hash", "fp", "component_id")
+    return rows.join(named.drop("doc_id").join(names, "component"), "fp")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """``doc_id, text_hash, fp, component_id`` for each row of ``docs`` (needs ``doc_id`` and ``text``)."""
+    return _grouped_rows(docs, shingle_words, max_bits).select("doc_id", "text_hash", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id, and its columns unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    """``docs`` with one document of each group: the one with the smallest id, and its columns unchanged.
+
+    Unlike texts under one id are in different groups and all stay.
+    """
     chosen = (
-        groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("unnamed"))
+        _grouped_rows(docs, shingle_words, max_bits).groupBy("component")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("one"))
         .select(*_row_key(F.col("one.doc_id"), F.col("one.text_hash")))
     )

@@ -89,12 +89,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
         tokens.join(index, "token")
         .where(F.expr("address rlike regex"))
         .groupBy("address")
-        .agg(F.min(F.struct("rank", (-F.length("pattern")).alias("order"), "verdict", "pattern")).alias("best"))
-        .select(F.col("address").alias("__address"), "best")
+        .agg(F.min(F.struct("rank", (-F.length("pattern")).alias("order"), "verdict", "pattern")).alias("__best"))
+        .select(F.col("address").alias("__address"), "__best")
     )
     return pages.join(decided, address == F.col("__address"), "left").withColumn("judged", F.struct(
-        host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), F.col("best.pattern").alias("pattern"),
-        F.coalesce("best.verdict", F.lit("allow")).alias("verdict"))).drop("__address", "best")
+        host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"), F.col("__best.pattern").alias("pattern"),
+        F.coalesce("__best.verdict", F.lit("allow")).alias("verdict"))).drop("__address", "__best")
 
 
 def rule_table(spark: SparkSession, rules: list[tuple[str, str, int]]) -> DataFrame:

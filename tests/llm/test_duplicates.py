@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from itemkin.llm import simhash
-from itemkin.llm.line_dedup import aligned, without_lines, without_shared_lines
+from itemkin.llm.line_dedup import aligned, patience, without_lines, without_shared_lines
 from itemkin.llm.passages import without_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,3 +151,53 @@ def test_copies_of_several_lines_lose_all_when_others_have_them_in_another_order
 def test_short_blocks_stay():
     assert without_lines("a b\nc d\n\nx", [0, 1], 5)[0] == "a b\nc d\n\nx"
     assert without_lines("a b c\n\nc d\nx", [0, 2], 5) == ("\nx", 3, 2)
+
+
+def test_near_duplicates_with_repeated_and_null_ids(spark):
+    rng = random.Random(7)
+    words = [f"word{i}" for i in range(400)]
+    one, two, three = (" ".join(rng.choices(words, k=500)) for _ in range(3))
+    near = one.replace(one.split()[250], "changed", 1)
+    docs = spark.createDataFrame(
+        [(1, one), (1, two), (2, near), (3, two), (None, three), (None, three + " end"), (4, "")], "doc_id bigint, text string")
+    groups = {(r.doc_id, r.fp): r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
+    assert len({fp for _, fp in groups}) >= 4
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) in (
+        sorted(["", one, two, three]), sorted(["", one, two, three + " end"]))
+
+
+def plain_patience(own, other):
+    """Patience diff as it is usually told: common ends, then unique common lines, then what lies between them."""
+    if not own or not other:
+        return []
+    if own[0] == other[0]:
+        return [0] + [i + 1 for i in plain_patience(own[1:], other[1:])]
+    if own[-1] == other[-1]:
+        return plain_patience(own[:-1], other[:-1]) + [len(own) - 1]
+    unique = [(i, other.index(x)) for i, x in enumerate(own) if own.count(x) == other.count(x) == 1]
+    if not unique:
+        numbered = lambda lines: [(x, lines[:i].count(x)) for i, x in enumerate(lines)]
+        return aligned([(i, numbered(other).index(x)) for i, x in enumerate(numbered(own)) if x in numbered(other)])
+    chosen = aligned(unique)
+    found, before = [], (-1, -1)
+    for at in [(i, dict(unique)[i]) for i in chosen] + [(len(own), len(other))]:
+        found += [before[0] + 1 + i for i in plain_patience(own[before[0] + 1:at[0]], other[before[1] + 1:at[1]])]
+        found += [at[0]] if at[0] < len(own) else []
+        before = at
+    return found
+
+
+def test_patience_matches_plain_version():
+    rng = random.Random(3)
+    for _ in range(600):
+        kinds = rng.choice([2, 5, 12, 40])
+        own, other = ([rng.randrange(kinds) for _ in range(rng.randrange(16))] for _ in range(2))
+        assert patience(own, other) == plain_patience(own, other)
+
+
+def test_a_repeated_line_does_not_break_a_block(spark):
+    a, b, c, s = (f"The {n} line has more than five words." for n in ("first", "second", "third", "repeated"))
+    docs = spark.createDataFrame([(1, "\n".join([a, s, b, s, c])), (2, "\n".join([b, s, c])), (3, "\n".join([s, s, "new"]))],
+                                 "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in without_shared_lines(docs).collect()} == {
+        1: "\n".join([a, s, b, s, c]), 2: "", 3: "new"}

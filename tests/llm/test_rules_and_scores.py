@@ -132,6 +132,7 @@ def test_url_rules_match_plain_python(spark):
     rules = [(f"||{h}{p}", v, 0) for h, p, v in SITES] + [("^casino^", "block", 1)]
     pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(URLS + URLS[:5])],
                                   "page_id bigint, url string, host string, pattern string")
+    pages = pages.selectExpr("*", "1 AS best", "2 AS address", "3 AS token", "4 AS verdict")
     judged = url_rules.judge_urls(pages, url_rules.rule_table(spark, rules)).orderBy("page_id").collect()
     for row in judged:
         j = row.judged

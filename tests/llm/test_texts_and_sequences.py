@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from itemkin.llm import fingerprints
 from itemkin.llm.mixing import mix_sources, mixed_documents, source_targets
 from itemkin.llm.packing import pack, pack_documents
-from itemkin.llm.page_text import main_text
+from itemkin.llm.page_text import block_tree, main_text
 
 PAGES = {
     None: "", "": "", "just words": "just words",
@@ -39,6 +40,30 @@ PAGES = {
 }
 
 
+#: Broken markup, readers' comments as articles, and pages that name none of their parts.
+PAGES |= {
+    "<article><p>Before <![foo[x]]> after</p><![if !IE]><p>Next.</p><![endif]></article>": "Before after Next.",
+    "<article><p>Before.</p><!-- note <p>Hidden.</p></article>": "Before.",
+    "<article><p>A<!-->b</p><!-- x --!><p>C.</p><p>D.</p><p class='": "Ab C. D.",
+    "<article><p>Big &#" + "9" * 5000 + "; number.</p><!nonsense><?php x ?><p></3>End.</p></article>": "Big \ufffd number. End.",
+    "<article><p>The text.</p></article><article class='comment' id='comment-12'><p>A reader says so.</p></article>": "The text.",
+    "<article class='post comments-open'><p>The text stays.</p></article>": "The text stays.",
+    "<div><a href='/'>Home</a></div><div>Sections</div><div><a href='/a'>World news</a></div><div><h1>A plain page</h1><p>Its "
+    "paragraphs have no names at all, only words.</p><p>Short one.</p><p>The last paragraph is a little longer again.</p></div>"
+    "<div><a href='/b'>More</a></div><div>Follow us</div><div><a href='/c'>Letter</a></div>":
+        "A plain page Its paragraphs have no names at all, only words. Short one. The last paragraph is a little longer again.",
+    "<div><p>See <a href='/a'>the plan</a> first, it is short.</p><p>A long paragraph may stand between two others that have "
+    "links in them, and it stays.</p><p>Ask <a href='/b'>the office</a> for more of them.</p></div>":
+        "See the plan first, it is short. A long paragraph may stand between two others that have links in them, and it stays. "
+        "Ask the office for more of them.",
+}
+
+
+def test_word_counts_and_neighbours_decide(spark):
+    tree = block_tree(spark)
+    assert "feature 0 " in tree and any(f"feature {i} " in tree for i in (2, 3, 4, 5))
+
+
 def test_main_text_of_made_up_pages(spark):
     pages = spark.createDataFrame([(i, p, "clash") for i, p in enumerate(PAGES)], "page_id int, html string, text string")
     got = pages.select("page_id", main_text(spark, "html").alias("t")).orderBy("page_id").collect()
@@ -166,3 +191,16 @@ def test_edits_are_located(spark):
         fingerprints.likeness(F.col("a"), F.col("a")).alias("same"), fingerprints.changed_paragraphs(F.col("a"), F.col("a")).alias("none")).first()
     assert [tuple(c) for c in row.changed] == [(1, 2)]
     assert row.same == 1.0 and 0.5 < row.near < 1 and row.none == []
+
+
+@pytest.mark.parametrize("mark, space", [("", " "), (".", " "), ("。", "")])
+def test_half_edited_texts_stay_alike(spark, mark, space):
+    """Texts without full stops, and with those of other scripts, keep what they share."""
+    rng = random.Random(5)
+    text = lambda: space.join(f"{rng.randrange(10**12)}{mark}" for _ in range(rng.randrange(50, 200)))
+    rows = [(t := text(), t[:len(t) // 2] + text()[:len(t) // 2], text()) for _ in range(200)]
+    mine = [fingerprints.fingerprint(F.col(c)).alias(c) for c in "abc"]
+    near = spark.createDataFrame(rows, "a string, b string, c string").select(*mine).select(
+        fingerprints.likeness(F.col("a"), F.col("b")).alias("edited"), fingerprints.likeness(F.col("a"), F.col("c")).alias("other"))
+    assert all(r.edited > 0 and r.other == 0 for r in near.collect())
+    assert 0.35 < near.agg(F.avg("edited")).first()[0] < 0.6
