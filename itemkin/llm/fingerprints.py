@@ -30,7 +30,7 @@ SENTENCE_BREAK = r"(?<=[.!?]\s|[。！？｡])(?=[\s\S])"
 WORD_BREAK = r"(?<=\s)(?=\S)"
 REPEATED_WORD = r"(?<!\S)(\S+\s)(?=\1)"
 #: Characters from which on a sentence is cut further.
-LONG_SENTENCE = 160
+LONG_SENTENCE = 240
 #: Marks a cut. If a text has the character itself, it's cut there too.
 CUT = "\x1f"
 
