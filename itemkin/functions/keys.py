@@ -13,7 +13,7 @@ Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, Window, functions as F
 
 _MOD = 4294967296  # 2**32
 _HALF = 2147483648  # 2**31
@@ -46,3 +46,21 @@ def encode_ids(df, mapping: dict[str, str]):
     for id_col, key_col in mapping.items():
         df = df.withColumn(key_col, string_key(id_col))
     return df
+
+
+def dense_numbers(df, id_col: str, number_col: str):
+    """One row per distinct id of ``df`` with a number from 0 without gaps, in the order of the ids.
+
+    Unlike hashed keys these never collide, and as they follow the sorted ids they don't depend on how
+    the rows are partitioned. Spark sorts the ids into ranges; each range counts its own rows, and the
+    sizes of the ranges before it are added. NULL is left out.
+    """
+    placed = df.select(id_col).where(F.col(id_col).isNotNull()).distinct().orderBy(id_col).select(
+        id_col, F.monotonically_increasing_id().alias("place")).checkpoint()
+    in_range = F.shiftright("place", 33).alias("range")
+    # One row per partition, so it may be numbered in one task and broadcast.
+    sizes = placed.groupBy(in_range).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return placed.select(id_col, "place", in_range).join(F.broadcast(starts), "range").select(
+        id_col, (F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))).alias(number_col))

@@ -32,14 +32,15 @@ def vector_length(factors: DataFrame) -> int:
 
 
 def solve_vectors(ratings: DataFrame, factors: DataFrame, reg: float = DEFAULT_REG, solve: str = "user_key",
-                  given: str = "item_key", skip_zero: bool = True) -> DataFrame:
+                  given: str = "item_key", skip_zero: bool = True, count: str | None = None) -> DataFrame:
     """``user_key, features``: the vector that fits each user's ratings best, given the items' vectors.
 
     ``ratings`` has ``item_key, user_key, score``. A vector x minimises the sum of
     ``(x·y - score)^2`` over the user's n ratings, y being the item's vector, plus
     ``reg * n * |x|^2``. Ratings of items without a vector don't count, nor do those of items with
     a zero vector if ``skip_zero`` is set; users without any other rating get no vector.
-    With ``solve`` and ``given`` exchanged, items are solved from the users' vectors. There is
+    With ``solve`` and ``given`` exchanged, items are solved from the users' vectors. ``count`` names a
+    column for the number of ratings that a vector was solved from. There is
     one sum per pair of components, which suits vectors of up to a few dozen.
     """
     rank = vector_length(factors)
@@ -62,7 +63,8 @@ def solve_vectors(ratings: DataFrame, factors: DataFrame, reg: float = DEFAULT_R
         vectors = np.linalg.solve(left, table[1 + len(pairs):].T[:, :, None])[:, :, 0]
         return pa.array(list(vectors), pa.list_(pa.float64()))
 
-    return sums.select(solve, solved(F.struct(*sums.columns[1:])).alias("features"))
+    counted = [F.col("n").cast("bigint").alias(count)] if count else []
+    return sums.select(solve, *counted, solved(F.struct(*sums.columns[1:])).alias("features"))
 
 
 def recommend_items(users: DataFrame, factors: DataFrame, rated: DataFrame, decoder: DataFrame,

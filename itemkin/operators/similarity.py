@@ -86,7 +86,7 @@ def _seen_positions(seen: pd.Series, keys: np.ndarray) -> tuple[np.ndarray, np.n
     return rows[known], at[known]
 
 
-def _block_top_k(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_similarity: float | None,
+def best_in_block(qdf: pd.DataFrame, idf: pd.DataFrame, k: int, min_similarity: float | None,
                  metric: str, exclude_self: bool) -> pd.DataFrame:
     """Best ``k`` items per query within one pair of blocks, leaving out those it has seen."""
     idf = idf.sort_values("item_key", kind="stable")
@@ -244,7 +244,7 @@ def score_items(queries: DataFrame, items: DataFrame, k: int | None = DEFAULT_K,
             return pd.concat([
                 _block_top_k_pruned(qdf.iloc[at : at + _QUERY_CHUNK], idf, k, min_similarity, exclude_self, prune_slack)
                 for at in range(0, len(qdf), _QUERY_CHUNK)])
-        return _block_top_k(qdf, idf, k, min_similarity, metric, exclude_self)
+        return best_in_block(qdf, idf, k, min_similarity, metric, exclude_self)
 
     out_schema = T.StructType([
         T.StructField("query_id", queries.schema["query_id"].dataType),

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from itemkin.plans.sql_parts import anonymous_sql, dump_records_cte, key_sql, valid_score_sql
+from itemkin.plans.sql_parts import (
+    DUMP_FIELDS,
+    anonymous_sql,
+    dump_records_cte,
+    key_sql,
+    unique_reviews_cte,
+    valid_score_sql,
+)
 
 DUMP_RECORDS_SQL = f"""
 WITH {dump_records_cte()}
@@ -85,3 +92,15 @@ SELECT coalesce(d.product_id, f.product_id) AS product_id, coalesce(dump_records
        coalesce(feed_reviews, 0) AS feed_reviews
 FROM d FULL OUTER JOIN f ON d.product_id = f.product_id
 """
+
+
+def _dump_value(column: str) -> str:
+    text = {"score_text": "score", "time_text": "CAST(CAST(floor(epoch(review_time)) AS BIGINT) AS VARCHAR)"}.get(column, column)
+    return f"regexp_replace(coalesce({text}, ''), '[\\n\\r\\x{{85}}\\x{{2028}}\\x{{2029}}]', ' ', 'g')"
+
+
+FEED_AS_DUMP_SQL = f"""
+WITH {unique_reviews_cte()}
+SELECT review_id, {" || chr(10) || ".join(f"'{label}: ' || {_dump_value(column)}" for label, column in DUMP_FIELDS)} AS record
+FROM ureviews
+"""

@@ -1,4 +1,4 @@
-"""Recommendations for reviewers, from given item vectors or from a newly trained model."""
+"""Recommendations for reviewers, and vectors for new items, from given item vectors or a newly trained model."""
 
 from __future__ import annotations
 
@@ -31,6 +31,26 @@ def user_recommendations_from_factors(spark: SparkSession, tables_dir: str) -> D
                                       files.decode_table(valid_dictionary(spark, tables_dir)))
 
 
+def new_item_vectors(ratings: DataFrame, factors: DataFrame) -> DataFrame:
+    """``item_key, n_ratings, features`` of items that ``factors`` lacks, in the space of its vectors.
+
+    The users' vectors are solved from the items that have one, then the new items' from their users'. New
+    items have no say in the users' vectors, so they don't influence each other.
+    """
+    checkpoint_root(ratings.sparkSession)
+    ratings = ratings.select("item_key", "user_key", "score").checkpoint()
+    users = solve_vectors(ratings, factors)
+    new = ratings.join(factors.select("item_key"), "item_key", "left_anti")
+    return solve_vectors(new, users.checkpoint(), solve="item_key", given="user_key", skip_zero=False, count="n_ratings")
+
+
+def vectors_for_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors of products that came after the last training, so that they can be answered without another."""
+    ratings = feed_ratings(load(spark, tables_dir, "reviews")).withColumn("score", score_value("score_text"))
+    return spark.read.parquet(publish_version(
+        new_item_vectors(ratings, load(spark, tables_dir, "item_factors")), scratch_path(spark, "new-item-vectors")))
+
+
 def train_and_recommend(ratings: DataFrame, decoder: DataFrame, output_path: str, k: int = DEFAULT_K, **params) -> str:
     """Train on ``item_key, user_key, score`` and publish every user's recommendations as a table."""
     checkpoint_root(ratings.sparkSession)

@@ -8,6 +8,8 @@ rank limit, which Spark evaluates as partial top-k before the shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from itemkin.functions.parsing import DECIMAL_PATTERN, is_anonymous, is_valid_score, score_value
@@ -287,10 +289,21 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
     return q.select("product_id", "n_values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def approx_heavy_products(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """Products holding at least ``share`` of all reviews, counted with partial aggregation."""
-    counts = _reviews(spark, tables_dir).where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("approx_reviews")
-    )
-    total = counts.agg(F.sum("approx_reviews")).scalar()
-    return counts.where(F.col("approx_reviews") >= F.lit(share) * total)
+def heavy_products(reviews: DataFrame, share: float = 0.01) -> DataFrame:
+    """Products with at least ``share`` of the rows, by one pass of a sketch of frequent items.
+
+    Each task fills a sketch of fixed size and Spark merges these, so no count per product
+    is shuffled. The sketch tracks ``100 / share`` products and its counts are off by less than
+    ``share / 10`` of all rows. Everything from three quarters of ``share`` on is reported: that misses no product
+    above ``share`` and takes in none below half of it.
+    """
+    sketch = reviews.where(F.col("product_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(product_id, {math.ceil(2 / share)}, {math.ceil(100 / share)})").alias("top"))
+    return sketch.select("total", F.inline("top").alias("product_id", "approx_reviews")).where(
+        F.col("approx_reviews") >= F.lit(0.75 * share) * F.col("total")).select("product_id", "approx_reviews")
+
+
+def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least one percent of all reviews, with approximate counts."""
+    return heavy_products(_reviews(spark, tables_dir))

@@ -14,6 +14,7 @@ SCHEMAS = {
     "dictionary_lines": LINES_SCHEMA,
     "query_lines": "line_no bigint, line string",
     "item_factors": "item_key int, features array<float>",
+    "retrained_factors": "item_key bigint, features array<float>",
 }
 
 

@@ -13,8 +13,11 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
+from itemkin.functions.keys import dense_numbers, string_key
+from itemkin.functions.parsing import score_value
 from itemkin.functions.vectors import dot
 from itemkin.operators import model as als
+from itemkin.operators.ratings import filter_min_support, usable_ratings
 from itemkin.operators.recommend import solve_vectors
 from itemkin.operators.similarity import DEFAULT_K, max_product_decoder, similar_items
 from itemkin.plans.feed_jobs import feed_dictionary, feed_ratings
@@ -42,6 +45,32 @@ def user_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return als.user_factors(model)
 
 
+def collision_free_factors(reviews: DataFrame, min_reviews: int = 2, **params) -> DataFrame:
+    """One vector per product id, even where products share a key: ``product_id, item_key, n_ratings, features``.
+
+    Products and users are trained under dense numbers of their ids instead of hashes.
+    Ratings are distinct ``(product_id, user_id, score)`` texts.
+    """
+    checkpoint_root(reviews.sparkSession)
+    triples = usable_ratings(reviews, score_col="score").select("product_id", "user_id", "score").distinct()
+    ratings = filter_min_support(triples, min_reviews, key="product_id").checkpoint()
+    products = dense_numbers(ratings, "product_id", "product_number").checkpoint()
+    users = dense_numbers(ratings, "user_id", "user_number")
+    numbered = ratings.join(products, "product_id").join(users, "user_id").select(
+        F.col("product_number").cast("int").alias("item_key"), F.col("user_number").cast("int").alias("user_key"),
+        score_value("score").alias("score"))
+    trained = als.item_factors(als.train_als(numbered, **params)).withColumnRenamed("item_key", "product_number")
+    counts = ratings.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return products.join(trained, "product_number").join(counts, "product_id").select(
+        "product_id", string_key("product_id").alias("item_key"), "n_ratings", "features")
+
+
+def train_collision_free_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product vectors of the feed, in which hash collisions merge no unrelated products."""
+    return spark.read.parquet(publish_version(
+        collision_free_factors(load(spark, tables_dir, "reviews")), scratch_path(spark, "product-vectors")))
+
+
 def predict_training_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rated (item, user) pair with its ratings, mean score and the model's prediction."""
     model, ratings = fit_rating_lines(spark, tables_dir)
