@@ -29,7 +29,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from itemkin.functions.keys import string_key
 from itemkin.functions.parsing import is_anonymous
-from itemkin.operators.similarity import DEFAULT_K, similar_items
+from itemkin.operators.item_index import build_index, indexed_top_k
+from itemkin.operators.similarity import DEFAULT_K, attach_status, decode_items, query_vectors, resolve_queries
 from itemkin.operators.ratings import RATING_COLUMNS, usable_ratings
 from itemkin.plans.incremental_jobs import TRIPLE_SCHEMA
 from itemkin.plans.reports import utc_day, utc_hour
@@ -115,9 +116,10 @@ def latest_per_key(df: DataFrame, keys: list[str], columns: list[str]) -> DataFr
 
 # Exactly-once review table -------------------------------------------------------
 
-def feed_dedupe(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
+def feed_dedupe(spark: SparkSession, source_dir: str, root: str, once: bool = True,
+                files_per_trigger: int = 1) -> DataFrame:
     """Append each review once, however often and however late it is delivered."""
-    stream = review_stream(spark, source_dir).dropDuplicates(["review_id"])
+    stream = review_stream(spark, source_dir, files_per_trigger).dropDuplicates(["review_id"])
     run_units(stream, root, lambda batch, epoch: {"reviews": batch}, once=once)
     return read_units(spark, root, "reviews", REVIEWS_SCHEMA)
 
@@ -130,8 +132,9 @@ INGEST_SCHEMA = ("file_name string, first_line_no bigint, product_id string, use
                  "score_text string, review_time bigint")
 
 
-def dump_ingest(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
-    """Parse dump files as they land (one file per trigger; records never span files)."""
+def dump_ingest(spark: SparkSession, source_dir: str, root: str, once: bool = True,
+                files_per_trigger: int = 1) -> DataFrame:
+    """Parse dump files as they land (whole files; records never span files)."""
     from itemkin.functions.parsing import integer_text
 
     def process(batch: DataFrame, epoch: int):
@@ -139,7 +142,7 @@ def dump_ingest(spark: SparkSession, source_dir: str, root: str, once: bool = Tr
         return {"records": recs.select("file_name", "first_line_no", "product_id", "user_id", "score_text",
                                        integer_text("time_text").alias("review_time"))}
 
-    run_units(line_stream(spark, source_dir), root, process, once=once)
+    run_units(line_stream(spark, source_dir, files_per_trigger=files_per_trigger), root, process, once=once)
     return read_units(spark, root, "records", INGEST_SCHEMA)
 
 
@@ -176,7 +179,8 @@ def _release_products(key, batches, state):
         yield pd.DataFrame({"product_id": pd.Series([], dtype=object)})
 
 
-def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
+def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True,
+                   files_per_trigger: int = 1) -> DataFrame:
     """Maintain the training ratings continuously; ends equal to the batch job.
 
     Distinct triples come from ``dropDuplicates`` on the triple, whose state
@@ -186,7 +190,7 @@ def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool =
     a second one arrives.
     """
     triples = (
-        usable_ratings(review_stream(spark, source_dir), score_col="score")
+        usable_ratings(review_stream(spark, source_dir, files_per_trigger), score_col="score")
         .select(string_key("product_id").alias("item_key"), string_key("user_id").alias("user_key"),
                 F.col("score").alias("score_text"))
         .dropDuplicates(RATING_COLUMNS)
@@ -202,7 +206,8 @@ def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool =
 DICT_SCHEMA = "item_key int, product_id string"
 
 
-def dictionary_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
+def dictionary_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True,
+                      files_per_trigger: int = 1) -> DataFrame:
     """Add a product to the dictionary when it reaches two distinct named reviews.
 
     ``(product, review_id)`` pairs are deduplicated in the state store; per
@@ -210,7 +215,7 @@ def dictionary_stream(spark: SparkSession, source_dir: str, root: str, once: boo
     once, when the count reaches two.
     """
     named = (
-        review_stream(spark, source_dir)
+        review_stream(spark, source_dir, files_per_trigger)
         .where(F.col("product_id").isNotNull() & ~is_anonymous("user_id"))
         .select("product_id", "review_id")
         .dropDuplicates(["product_id", "review_id"])
@@ -231,10 +236,11 @@ def dictionary_stream(spark: SparkSession, source_dir: str, root: str, once: boo
 COUNTS_SCHEMA = "product_id string, n_reviews bigint, n_named bigint, last_review timestamp, epoch bigint"
 
 
-def review_counts_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> DataFrame:
+def review_counts_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True,
+                         files_per_trigger: int = 1) -> DataFrame:
     """Running review counts per product; copies are dropped by the state store first."""
     stream = (
-        review_stream(spark, source_dir)
+        review_stream(spark, source_dir, files_per_trigger)
         .dropDuplicates(["review_id"])
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
@@ -274,7 +280,8 @@ def _pairs_of_days(spark: SparkSession, root: str, days: DataFrame) -> DataFrame
     return known.join(months, "month", "left_semi").join(days, "day", "left_semi").select("day", "product_id")
 
 
-def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True) -> None:
+def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: bool = True,
+                        files_per_trigger: int = 1) -> None:
     """Per posting day, on-time reviews and products; later arrivals go to a side table.
 
     A review is on time when it arrives at most seven days after its posting
@@ -283,7 +290,7 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: b
     counts, the late reviews, and the (day, product) pairs not seen before,
     looking up only the months it touches in a month-partitioned table.
     """
-    stream = review_stream(spark, source_dir).dropDuplicates(["review_id"])
+    stream = review_stream(spark, source_dir, files_per_trigger).dropDuplicates(["review_id"])
 
     def process(batch: DataFrame, epoch: int):
         lateness = _micros_after_day_end()
@@ -362,7 +369,7 @@ def _count_until_closed(key, batches, state):
 
 
 def closed_days_stream(spark: SparkSession, source_dir: str, root: str, ended: bool = False,
-                       once: bool = True) -> DataFrame:
+                       once: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """Each posting day's on-time reviews and products, emitted once, when the day has closed.
 
     Reviews arrive in order, give or take ``OPEN_SECONDS``. A day closes when something arrives
@@ -380,7 +387,7 @@ def closed_days_stream(spark: SparkSession, source_dir: str, root: str, ended: b
     arrived = F.timestamp_millis(F.ceil(F.unix_micros("ingested_at") / 1000))  # watermarks have whole milliseconds
     day_no = F.floor(F.unix_seconds("review_time") / 86400).cast("int")
     reviews = (
-        review_stream(spark, source_dir).unionByName(review_stream(spark, marks))
+        review_stream(spark, source_dir, files_per_trigger).unionByName(review_stream(spark, marks))
         .select("review_id", "product_id", day_no.alias("day_no"), arrived.alias("arrived"),
                 (_micros_after_day_end() <= WEEK_SECONDS * 1_000_000).alias("on_time"))
         .withWatermark("arrived", f"{OPEN_SECONDS} seconds")
@@ -419,7 +426,7 @@ HOURLY_SCHEMA = "hour timestamp, product_id string, n_reviews bigint, epoch bigi
 
 
 def hourly_top_stream(spark: SparkSession, source_dir: str, root: str, top: int = 5,
-                      once: bool = True) -> DataFrame:
+                      once: bool = True, files_per_trigger: int = 1) -> DataFrame:
     """Per arrival hour, the products receiving the most first deliveries.
 
     Copies are dropped by review id (kept for good, so a redelivery months
@@ -429,7 +436,7 @@ def hourly_top_stream(spark: SparkSession, source_dir: str, root: str, top: int
     product.
     """
     stream = (
-        review_stream(spark, source_dir)
+        review_stream(spark, source_dir, files_per_trigger)
         .dropDuplicates(["review_id"])
         .where(F.col("product_id").isNotNull())
         .groupBy(F.window("ingested_at", "1 hour").alias("w"), "product_id")
@@ -453,17 +460,25 @@ QUERY_LINE_SCHEMA = "line_no bigint, line string"
 
 
 def query_answers_stream(spark: SparkSession, source_dir: str, dictionary_lines: DataFrame,
-                         factors: DataFrame, root: str, k: int = DEFAULT_K, once: bool = True) -> DataFrame:
-    """Answer each new query once, from fixed dictionary files and item vectors."""
+                         factors: DataFrame, root: str, k: int = DEFAULT_K, once: bool = True,
+                         files_per_trigger: int = 1) -> DataFrame:
+    """Answer each new query once, from fixed dictionary files and item vectors.
+
+    Both are prepared once and not for every micro-batch: the dictionary is stored in
+    the form of its lookups, and the vectors are indexed.
+    """
+    checkpoint_root(spark)
     valid = files.parse_dictionary_lines(dictionary_lines)
-    product_keys = files.winning_dictionary_lines(valid)
-    decoder = files.decode_table(valid)
+    product_keys = files.winning_dictionary_lines(valid).checkpoint()
+    decoder = files.decode_table(valid).checkpoint()
+    index = build_index(factors)
 
     def process(batch: DataFrame, epoch: int):
         answered = read_units(spark, root, "answered", "query_id string")
         fresh = files.distinct_queries(files.query_line_table(batch)).join(answered, "query_id", "left_anti")
         fresh = fresh.checkpoint()
-        return {"answered": fresh, "answers": similar_items(fresh, product_keys, decoder, factors, k=k)}
+        status = attach_status(resolve_queries(fresh, product_keys), factors)
+        return {"answered": fresh, "answers": decode_items(indexed_top_k(index, query_vectors(status), k), decoder)}
 
-    run_units(line_stream(spark, source_dir, QUERY_LINE_SCHEMA), root, process, once=once)
+    run_units(line_stream(spark, source_dir, QUERY_LINE_SCHEMA, files_per_trigger), root, process, once=once)
     return read_units(spark, root, "answers", ANSWER_SCHEMA)

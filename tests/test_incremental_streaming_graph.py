@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemkin.operators.graph import bipartite_components
+from itemkin.operators.item_index import build_index
 from itemkin.plans import feed_jobs, reports
 from itemkin.plans.graph_jobs import co_reviewed
 from itemkin.plans.incremental_jobs import merge_ratings_batch, ratings_table, run_ratings_incremental
 from itemkin.sources.feed import REVIEWS_SCHEMA
-from itemkin.sources.sinks import publish_version, read_published
+from itemkin.sources.sinks import committed_units, publish_version, read_published
 from itemkin.streaming import feed as streams
 
 UTC = dt.timezone.utc
@@ -103,6 +104,22 @@ def test_streams_match_batch_results_and_survive_restart(spark, feed, scratch):
     assert {r["day"] for r in streams.closed_daily_counts(spark, root).collect()} == set(days)
 
 
+def test_queries_are_answered_once_from_prepared_vectors(spark, scratch, monkeypatch):
+    built = []
+    monkeypatch.setattr(streams, "build_index", lambda factors: built.append(1) or build_index(factors))
+    source, root = os.path.join(scratch, "landed"), os.path.join(scratch, "answers")
+    for i in range(4):  # each query comes again in the next file
+        spark.createDataFrame([(i, f"P{i}"), (10 + i, f"P{i - 1}")], "line_no bigint, line string").coalesce(1).write.mode(
+            "append").parquet(source)
+    dictionary = spark.createDataFrame([("d", i, f"{i},P{i}") for i in range(4)], "file_name string, line_no bigint, line string")
+    factors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "item_key int, features array<float>")
+    answers = streams.query_answers_stream(spark, source, dictionary, factors, root, k=2, files_per_trigger=2).collect()
+    expected = [(f"P{i}", rank, item) for i in range(4)
+                for rank, item in enumerate(sorted({*range(5)} - {i}, key=lambda j: (-1 - i * j, j))[:2], 1)]
+    assert sorted((r["query_id"], r["rank"], r["item_key"]) for r in answers) == expected
+    assert len(built) == 1 and len(committed_units(spark, root)) == 2
+
+
 def components_brute_force(edges):
     parent = {}
 
