@@ -104,6 +104,25 @@ def test_streams_match_batch_results_and_survive_restart(spark, feed, scratch):
     assert {r["day"] for r in streams.closed_daily_counts(spark, root).collect()} == set(days)
 
 
+def rows_of(table):
+    return sorted(map(str, table.collect()))
+
+
+FEED_STREAMS = {
+    "feed_dedupe": streams.feed_dedupe,
+}
+
+
+@pytest.mark.parametrize("name", FEED_STREAMS)
+def test_a_backlog_is_taken_several_files_at_once(spark, scratch, name):
+    os.makedirs(os.path.join(scratch, "landed"))
+    land(spark, FEED, scratch, [[0, 1, 2, 3], [4, 5], [6, 7], [8, 9]])
+    source, one, two = (os.path.join(scratch, folder) for folder in ("landed", "one", "two"))
+    expected = rows_of(FEED_STREAMS[name](spark, source, one))
+    assert rows_of(FEED_STREAMS[name](spark, source, two, files_per_trigger=2)) == expected and expected
+    assert len(committed_units(spark, two)) < len(committed_units(spark, one))
+
+
 def test_queries_are_answered_once_from_prepared_vectors(spark, scratch, monkeypatch):
     built = []
     monkeypatch.setattr(streams, "build_index", lambda factors: built.append(1) or build_index(factors))
