@@ -259,6 +259,8 @@ def review_counts_stream(spark: SparkSession, source_dir: str, root: str, once:
 # Daily counts with a late side output --------------------------------------------
 
 PAIRS_SCHEMA = "day date, product_id string, month date"
+#: A micro-batch writes a month's new pairs as so many files at most, since all later ones list them.
+MONTH_FILES = 4
 DELTAS_SCHEMA = "day date, n_reviews bigint, n_products bigint"
 LATE_SCHEMA = "review_id bigint, product_id string, review_time timestamp, ingested_at timestamp, days_late int"
 
@@ -290,7 +292,8 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: b
     counts, the late reviews, and the (day, product) pairs not seen before,
     looking up only the months it touches in a month-partitioned table.
     """
-    stream = review_stream(spark, source_dir, files_per_trigger).dropDuplicates(["review_id"])
+    stream = review_stream(spark, source_dir, files_per_trigger).select(
+        "review_id", "product_id", "review_time", "ingested_at").dropDuplicates(["review_id"])
 
     def process(batch: DataFrame, epoch: int):
         lateness = _micros_after_day_end()
@@ -305,6 +308,7 @@ def daily_counts_stream(spark: SparkSession, source_dir: str, root: str, once: b
         new_pairs = (
             pairs.join(known, ["day", "product_id"], "left_anti")
             .withColumn("month", F.trunc("day", "month"))
+            .repartition("month", F.pmod(F.xxhash64("product_id"), F.lit(MONTH_FILES)))
             .checkpoint()
         )
         reviews = on_time.groupBy("day").agg(F.count(F.lit(1)).alias("n_reviews"))

@@ -123,6 +123,18 @@ def test_a_backlog_is_taken_several_files_at_once(spark, scratch, name):
     assert len(committed_units(spark, two)) < len(committed_units(spark, one))
 
 
+def test_daily_counts_keep_few_files_per_month(spark, scratch):
+    os.makedirs(os.path.join(scratch, "landed"))
+    rows = [review(i, f"P{i}", "U1", "5.0", i % 50, i % 50) for i in range(400)]  # made-up reviews of two months
+    land(spark, rows, scratch, [range(200), range(200, 300), range(300, 400)])
+    source, root = os.path.join(scratch, "landed"), os.path.join(scratch, "daily")
+    streams.daily_counts_stream(spark, source, root, files_per_trigger=2)
+    assert sum((r["n_reviews"], r["n_products"]) == (8, 8) for r in streams.daily_counts_table(spark, root).collect()) == 50
+    assert streams.late_reviews_table(spark, root).count() == 0
+    written = [name for _, _, names in os.walk(os.path.join(root, "pairs")) for name in names if name.endswith(".parquet")]
+    assert len(written) <= 4 * streams.MONTH_FILES  # two micro-batches with two months each
+
+
 def test_queries_are_answered_once_from_prepared_vectors(spark, scratch, monkeypatch):
     built = []
     monkeypatch.setattr(streams, "build_index", lambda factors: built.append(1) or build_index(factors))
