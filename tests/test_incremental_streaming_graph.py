@@ -111,6 +111,7 @@ def rows_of(table):
 FEED_STREAMS = {
     "feed_dedupe": streams.feed_dedupe,
     "dictionary": streams.dictionary_stream,
+    "hourly_top": streams.hourly_top_stream,
     "closed_days": lambda *at, **options: streams.closed_days_stream(*at, ended=True, **options),
 }
 
