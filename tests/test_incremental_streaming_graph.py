@@ -112,6 +112,8 @@ FEED_STREAMS = {
     "feed_dedupe": streams.feed_dedupe,
     "dictionary": streams.dictionary_stream,
     "hourly_top": streams.hourly_top_stream,
+    "late_reviews": lambda spark, source, root, **options: (
+        streams.daily_counts_stream(spark, source, root, **options) or streams.late_reviews_table(spark, root)),
     "closed_days": lambda *at, **options: streams.closed_days_stream(*at, ended=True, **options),
 }
 
