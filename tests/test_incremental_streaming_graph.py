@@ -115,6 +115,7 @@ FEED_STREAMS = {
     "late_reviews": lambda spark, source, root, **options: (
         streams.daily_counts_stream(spark, source, root, **options) or streams.late_reviews_table(spark, root)),
     "ratings": streams.ratings_stream,
+    "review_counts": streams.review_counts_stream,
     "closed_days": lambda *at, **options: streams.closed_days_stream(*at, ended=True, **options),
 }
 
