@@ -142,6 +142,17 @@ def test_daily_counts_keep_few_files_per_month(spark, scratch):
     assert len(written) <= 4 * streams.MONTH_FILES  # two micro-batches with two months each
 
 
+def test_dump_files_are_taken_several_at_once(spark, scratch):
+    source = os.path.join(scratch, "landed")
+    for i in range(4):  # made-up dump files
+        lines = [(f"f{i}", n, line) for n, line in enumerate(["product/productId: P", "review/userId: U", "", "review/time: 7"], 1)]
+        spark.createDataFrame(lines, "file_name string, line_no bigint, line string").coalesce(1).write.mode("append").parquet(source)
+    root = os.path.join(scratch, "ingested")
+    found = streams.dump_ingest(spark, source, root, files_per_trigger=2)
+    assert sorted((r["file_name"], r["first_line_no"]) for r in found.collect()) == [(f"f{i}", n) for i in range(4) for n in (1, 4)]
+    assert len(committed_units(spark, root)) == 2
+
+
 def test_queries_are_answered_once_from_prepared_vectors(spark, scratch, monkeypatch):
     built = []
     monkeypatch.setattr(streams, "build_index", lambda factors: built.append(1) or build_index(factors))
