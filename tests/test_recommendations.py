@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemkin.functions.parsing import score_value
-from itemkin.operators import model as als
+from itemkin.operators import item_index, model as als
 from itemkin.operators.recommend import solve_vectors
 from itemkin.plans import feed_jobs, recommendation_jobs, training_jobs
 from itemkin.plans.lookup_jobs import valid_dictionary, valid_ratings
@@ -88,6 +88,33 @@ def test_users_with_few_items_left(spark):
     assert nothing.collect() == []
 
 
+def test_recommendations_score_few_pairs(spark, monkeypatch):
+    """The ten best unrated items are found exactly, though most pairs of a user and an item are never scored."""
+    rng = np.random.default_rng(1)
+    vectors = {i: v for i, v in enumerate(np.float32(rng.normal(size=(3000, 3))).astype(float))}
+    users = {u: v for u, v in enumerate(rng.normal(size=(300, 3)))}
+    users[0] = np.zeros(3)  # all items are equally good for this one
+    rated = defaultdict(set, {u: {int(i) for i in rng.integers(0, 3000, u % 7)} for u in users})
+    rated[1] = set(range(2995))
+    rated[2] = {int(i) for i in np.argsort([-vectors[i] @ users[2] for i in vectors])[:40]}
+    shares = []
+
+    def visited(index, queries, *options):
+        visits = item_index_visits(index, queries, *options)
+        shares.append(item_index.scored_share(index, visits, len(users)))
+        return visits
+
+    item_index_visits = item_index.cells_to_visit
+    monkeypatch.setattr(item_index, "cells_to_visit", visited)
+    table = lambda rows, names: spark.createDataFrame([(k, v.tolist()) for k, v in rows.items()], names)
+    found = recommendation_jobs.recommend_items(
+        table(users, "user_key int, features array<double>"), table(vectors, "item_key int, features array<float>"),
+        spark.createDataFrame([(u, i) for u in rated for i in rated[u]] * 2, "user_key int, item_key int"),
+        spark.createDataFrame([], "item_key int, product_id string")).collect()
+    check_recommendations(found, vectors, users, rated, {})
+    assert len(shares) == 1 and shares[0] < 0.2
+
+
 def test_blocks_follow_the_ratings():
     assert als.block_count(1) == als.block_count(50_000_000) == 10
     assert als.block_count(50_000_001) == 11 and als.block_count(10_000_000_000) == 2000
