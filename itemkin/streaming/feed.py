@@ -10,7 +10,7 @@ in place (running counts) keep the newest row per key.
 Deduplication and running per-key aggregates use Spark's state store.
 Thresholds that must release an earlier row when a key qualifies (ratings,
 dictionary) deduplicate first, keyed by the full row so a hot key is spread
-over many tasks, and then keep one small tuple per key with
+over many tasks, and then keep one small state per key or group of keys with
 ``applyInPandasWithState``. Daily counts need distinct products per day, a
 set per key; those pairs are kept as a month-partitioned table, and each
 micro-batch reads only the months it touches.
@@ -148,24 +148,27 @@ def dump_ingest(spark: SparkSession, source_dir: str, root: str, once: bool = Tr
 
 # Ratings and dictionary ----------------------------------------------------------
 
+#: Items are dealt to so many groups. A group has one state entry and costs one Python call per micro-batch.
+ITEM_GROUPS = 256
+
+
 def _release_ratings(key, batches, state):
-    """Hold an item's first distinct triple back until a second one arrives.
+    """Hold each item's first distinct triple back until a second one arrives.
 
-    The state is ``(seen, user_key, score_text)``: the number of distinct
-    triples seen, capped at two, and the held triple while only one is known.
+    The state of a group of items is the keys of those released so far and, as three
+    columns, the held triples of the others. Rows are taken chunk by chunk, so that a hot item
+    doesn't have to fit in memory.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    seen, held_user, held_score = state.get if state.exists else (0, None, None)
-    if seen == 1:
-        held = pd.DataFrame({"item_key": [key[0]], "user_key": [held_user], "score_text": [held_score]})
-        rows = pd.concat([held, rows], ignore_index=True)
-    if seen >= 1 or len(rows) >= 2:
-        state.update((2, None, None))
-        yield rows
-    else:
-        first = rows.iloc[0]
-        state.update((1, int(first["user_key"]), str(first["score_text"])))
-        yield rows.iloc[:0]
+    released, *columns = state.get if state.exists else ([], [], [], [])
+    released = set(released)
+    held = pd.DataFrame(dict(zip(RATING_COLUMNS, columns))).astype({"item_key": "int32", "user_key": "int32"})
+    for rows in batches:
+        rows = pd.concat([held, rows[RATING_COLUMNS]], ignore_index=True)
+        out = rows["item_key"].isin(released) | rows["item_key"].duplicated(keep=False)
+        released.update(rows.loc[out, "item_key"].tolist())
+        held = rows[~out]
+        yield rows[out]
+    state.update((list(released), *(held[c].tolist() for c in RATING_COLUMNS)))
 
 
 def _release_products(key, batches, state):
@@ -185,9 +188,9 @@ def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool =
 
     Distinct triples come from ``dropDuplicates`` on the triple, whose state
     is spread by the triple's hash, so a hot item costs no single task more
-    than its share. Per item the state is one small tuple: how many distinct
-    triples were seen (capped at two) and the first triple, held back until
-    a second one arrives.
+    than its share. Behind it, the first triple of an item is held back until a
+    second one arrives. That state is kept per group of items, as a call for every item
+    of a micro-batch would take most of the time.
     """
     triples = (
         usable_ratings(review_stream(spark, source_dir, files_per_trigger), score_col="score")
@@ -195,8 +198,10 @@ def ratings_stream(spark: SparkSession, source_dir: str, root: str, once: bool =
                 F.col("score").alias("score_text"))
         .dropDuplicates(RATING_COLUMNS)
     )
-    released = triples.groupBy("item_key").applyInPandasWithState(
-        _release_ratings, TRIPLE_SCHEMA, "seen int, user_key int, score_text string", "append",
+    grouped = triples.withColumn("item_group", F.pmod(F.xxhash64("item_key"), F.lit(ITEM_GROUPS)))
+    released = grouped.groupBy("item_group").applyInPandasWithState(
+        _release_ratings, TRIPLE_SCHEMA,
+        "released array<int>, item_keys array<int>, user_keys array<int>, score_texts array<string>", "append",
         GroupStateTimeout.NoTimeout,
     )
     run_units(released, root, lambda batch, epoch: {"ratings": batch}, once=once)

@@ -104,6 +104,22 @@ def test_streams_match_batch_results_and_survive_restart(spark, feed, scratch):
     assert {r["day"] for r in streams.closed_daily_counts(spark, root).collect()} == set(days)
 
 
+def test_ratings_keep_one_state_per_group_of_items(spark, scratch):
+    # Made-up items: of four, one gets its second rating at once, one later, one only a copy and one none.
+    first = [review(i, f"P{i}", "U1", "5.0", 0, 0) for i in range(1200)]
+    first += [review(2000 + i, f"P{i}", "U2", "4.0", 0, 0) for i in range(0, 1200, 4)]
+    then = [review(4000 + i, f"P{i}", "U3", "3", 1, 1) for i in range(0, 1200, 8)]
+    then += [review(4000 + i, f"P{i}", "U3", "3", 1, 1) for i in range(1, 1200, 4)]
+    then += [review(4000 + i, f"P{i}", "U1", "5.0", 1, 1) for i in range(2, 1200, 4)]
+    source, root = os.path.join(scratch, "landed"), os.path.join(scratch, "ratings")
+    for part, arrived in ((first, first), (then, first + then)):
+        spark.createDataFrame(part, REVIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        expected = feed_jobs.feed_ratings(spark.createDataFrame(arrived, REVIEWS_SCHEMA))
+        assert rows_of(streams.ratings_stream(spark, source, root)) == rows_of(expected)
+    states = spark.read.format("statestore").load(f"{root}/_checkpoint").count()
+    assert 0 < states <= streams.ITEM_GROUPS
+
+
 def rows_of(table):
     return sorted(map(str, table.collect()))
 
